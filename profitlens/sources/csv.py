@@ -37,8 +37,12 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     """Write ``df`` as a CSV folder at ``path`` (which must not exist yet).
 
     With ``partition_by``, each value gets its own sub-folder, so one group's rows can be read
-    without reading the others.
+    without reading the others. The rows are first hash-partitioned by those columns, so each
+    sub-folder gets one file rather than one per writing task; the downloads are yearly series,
+    so a group holds at most one row per year and no task receives an outsized share.
     """
+    if partition_by:
+        df = df.repartition(*[F.col(c) for c in partition_by])
     writer = df.write.mode("errorifexists").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
