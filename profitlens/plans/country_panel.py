@@ -36,9 +36,17 @@ def raw_country_accounts(raw: DataFrame) -> DataFrame:
     ).select(*RAW_COLUMNS)
 
 
-def current_accounts(raw: DataFrame) -> DataFrame:
-    """The latest load of every (countrycode, year), all raw columns kept."""
-    return latest_per_key(raw_country_accounts(raw), KEYS, "loaded_at")
+def current_accounts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest load of every (countrycode, year) with ``columns`` (default: all raw ones).
+
+    Only the listed columns enter the latest-row aggregate, so the scan reads no others.
+    """
+    keep = RAW_COLUMNS if columns is None else [c for c in RAW_COLUMNS if c in set(columns)]
+    return latest_per_key(raw_country_accounts(raw).select(*keep), KEYS, "loaded_at")
+
+
+# Columns the panel needs from each current account row.
+PANEL_INPUT = REQUIRED + ["loaded_at"]
 
 
 def panel_rows(current: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
@@ -79,5 +87,5 @@ def country_panel(accounts: DataFrame, classes: DataFrame, parities: DataFrame,
     ``accounts`` is the raw national-accounts table; ``classes``, ``parities`` and ``rates``
     are the prepared lookups of :mod:`profitlens.sources.lookups`.
     """
-    rows = panel_rows(current_accounts(accounts), first_year)
+    rows = panel_rows(current_accounts(accounts, PANEL_INPUT), first_year)
     return attach_lookups(rows, classes, parities, rates).select(*PANEL_COLUMNS)

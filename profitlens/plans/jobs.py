@@ -322,3 +322,22 @@ def export_industry_country_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every economy-industry's stored yearly ratios as CSV, read back."""
     return export_csv(spark, _country_industries(spark, folder),
                       new_output_dir(spark, "industry_country_csv"))
+
+
+# Further series of the same dashboard views -------------------------------------------------
+
+def loess_trend_by_country_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Loess trend of every economy-industry's stored rate of profit."""
+    return decomposition.trend_of_rop(_country_industries(spark, folder), COUNTRY_INDUSTRY_KEYS,
+                                      "loess")
+
+
+def growth_decomposition_global_from_industries(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth decomposition of the world series summed from the industry panel."""
+    series = ir.global_rate_from_industries(inputs.industry_panel_of(spark, folder))
+    return decomposition.growth_of(series, [])
+
+
+def trend_ocr_ps_global(spark: SparkSession, folder: str) -> DataFrame:
+    """Straight-line trends of the default world series' output-capital ratio and profit share."""
+    return decomposition.trend_of_levels(_world(spark, folder), [], "linear")

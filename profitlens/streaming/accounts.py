@@ -21,6 +21,7 @@ from profitlens.operators.latest import latest_per_key
 from profitlens.plans.country_panel import (
     KEYS,
     PANEL_COLUMNS,
+    PANEL_INPUT,
     RAW_COLUMNS,
     attach_lookups,
     current_accounts,
@@ -86,7 +87,7 @@ def start_country_panel(stream: DataFrame, classes: DataFrame, parities: DataFra
     The lookups are static tables joined to each micro-batch. A revision that fails the
     complete-case rule removes its key from the panel, as in the batch build.
     """
-    latest = current_accounts(stream)
+    latest = current_accounts(stream, PANEL_INPUT)
 
     def shape(batch: DataFrame) -> DataFrame:
         return attach_lookups(panel_rows(batch), classes, parities, rates).select(*PANEL_COLUMNS)
