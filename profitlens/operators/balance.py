@@ -1,7 +1,7 @@
 """Balanced-panel selection: keep the entities observed in the most periods.
 
-"Balanced" follows the reference's rule: an entity stays when its row count equals the largest
-row count of its group, even if no entity covers every selected year. Counting happens after
+"Balanced" means best covered: an entity stays when its row count equals the largest row
+count of its group, even if no entity covers every selected year. Counting happens after
 conversion and the year filter, so the conversion factor can change the membership.
 """
 

@@ -3,8 +3,8 @@
 Every job reads the raw tables of the folder, builds its plan from the library's operators and
 returns a lazy DataFrame. Jobs that write tables put them in a fresh folder under the session's
 shared folder (``spark.checkpoint.dir``) and return the rows read back from what was written.
-Parameters are the reference dashboard's defaults: parities, from 1960 (2000 for industries),
-no end year.
+Parameters are the dashboard defaults: parities, from 1960 (2000 for industries), no end
+year.
 """
 
 from __future__ import annotations

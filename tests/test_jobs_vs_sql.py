@@ -10,7 +10,7 @@ import os
 import pytest
 
 from profitlens.plans import jobs
-from profitlens.plans import reference_sql as sql
+from profitlens.plans import plain_sql as sql
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
