@@ -76,3 +76,12 @@ def level_decomposition(series: DataFrame, keys: list[str], measures=LEVEL_MEASU
           for name, col in measures.items()]
     )
     return series.select(*keys, period, F.inline(rows))
+
+
+def order_series(series: DataFrame, keys: list[str], period: str = "year") -> DataFrame:
+    """Rows sorted by ``keys`` and ascending period, as a chart or download presents them.
+
+    Spark sorts by range partitioning, so the sort is distributed; only the rows' final order,
+    not their values, changes.
+    """
+    return series.orderBy(*keys, period)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from profitlens.operators.growth import order_series
 from profitlens.operators.measures import check_factor
 from profitlens.plans import country_rates as cr
 from profitlens.plans import industry_rates as ir
@@ -21,7 +22,15 @@ def _choice(value: str, options: dict[str, str], what: str) -> str:
     return options[key]
 
 
-def profitability(country_panel: DataFrame | None = None,
+def profitability(*args, **kwargs) -> DataFrame:
+    """The rate-of-profit series chosen by :func:`select_series`, in key and year order."""
+    series = select_series(*args, **kwargs)
+    keys = [c for c in ("wb_income_group", "description", "countrycode", "country", "code")
+            if c in series.columns]
+    return order_series(series, keys)
+
+
+def select_series(country_panel: DataFrame | None = None,
                   industry_panel: DataFrame | None = None, source: str = "country",
                   level: str = "global", method: str = "balanced", factor: str = "ppp",
                   start: int | None = None, end: int | None = None, group: str | None = None,
