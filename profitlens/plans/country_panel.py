@@ -49,11 +49,24 @@ def current_accounts(raw: DataFrame, columns: list[str] | None = None) -> DataFr
 PANEL_INPUT = REQUIRED + ["loaded_at"]
 
 
+def qualifies(first_year: int = FIRST_YEAR):
+    """True for current account rows that enter the panel: year floor and complete cases."""
+    return (F.col("year") >= first_year) & all_present(REQUIRED)
+
+
 def panel_rows(current: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """Measures of the current accounts that pass the year floor and the complete-case rule."""
-    kept = current.where((F.col("year") >= first_year) & all_present(REQUIRED))
+    return panel_measures(current.where(qualifies(first_year)))
+
+
+def panel_measures(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Net measures of current account rows, whether or not they qualify for the panel.
+
+    Columns named in ``carry`` are passed through unchanged.
+    """
     return net_measures(
-        kept.select(
+        current.select(
+            *carry,
             "countrycode",
             "country",
             "year",

@@ -3,9 +3,14 @@
 National accounts arrive in loads; a later load may revise any earlier year. The latest row of
 each (countrycode, year) is kept by a Structured Streaming aggregation whose state store holds
 one row per key, checkpointed in the shared folder: a restarted query resumes from its last
-committed micro-batch and never applies a load twice. Each micro-batch rewrites the sink from
-the full state, so the sink is always the current keyed table and a batch that is re-run after
-a failure writes the same rows again.
+committed micro-batch and never applies a load twice.
+
+The sink is an append-only change log partitioned by micro-batch: each micro-batch appends the
+rows of the keys it changed, and a key that stops qualifying (such as a revision that fails the
+complete-case rule) gets an entry marking it absent. Nothing is ever overwritten or deleted. A
+micro-batch that is re-run after a failure appends identical copies, which collapse when the
+log is read. :func:`read_current` turns the log into the current keyed table with one partial
+aggregate; its cost follows the number of changes, not the number of micro-batches.
 
 For batch use, :func:`merge_load` applies one load to a table of current accounts.
 """
@@ -15,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from profitlens.operators.latest import latest_per_key
@@ -25,10 +31,14 @@ from profitlens.plans.country_panel import (
     RAW_COLUMNS,
     attach_lookups,
     current_accounts,
-    panel_rows,
+    panel_measures,
+    qualifies,
     raw_country_accounts,
 )
 
+BATCH = "_batch"
+PRESENT = "_present"
+
 
 def merge_load(current: DataFrame, load: DataFrame) -> DataFrame:
     """The table ``current`` after applying ``load`` as upserts keyed by (countrycode, year).
@@ -40,15 +50,23 @@ def merge_load(current: DataFrame, load: DataFrame) -> DataFrame:
     return latest_per_key(rows, KEYS, "loaded_at")
 
 
-def _start(latest: DataFrame, sink: str, checkpoint: str,
+def read_current(spark: SparkSession, log: str, columns: list[str]) -> DataFrame:
+    """The current keyed table held by the change log at ``log``, with ``columns``."""
+    entries = spark.read.parquet(log)
+    latest = latest_per_key(entries.select(*columns, PRESENT, BATCH), KEYS, BATCH)
+    return latest.where(F.col(PRESENT)).select(*columns)
+
+
+def _start(latest: DataFrame, log: str, checkpoint: str,
            shape: Callable[[DataFrame], DataFrame], available_now: bool,
            processing_time: str | None) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(sink)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        changes = shape(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        changes.write.mode("append").partitionBy(BATCH).parquet(log)
 
     writer = (
-        latest.writeStream.outputMode("complete")
-        .foreachBatch(write)
+        latest.writeStream.outputMode("update")
+        .foreachBatch(append)
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -58,7 +76,8 @@ def _start(latest: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
-def account_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def account_stream(spark: SparkSession, source: str, schema,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Country-account files arriving in folder ``source`` as a stream, oldest file first."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -66,30 +85,35 @@ def account_stream(spark: SparkSession, source: str, schema, max_files_per_trigg
     return reader.parquet(source)
 
 
-def start_account_upserts(stream: DataFrame, sink: str, checkpoint: str,
+def start_account_upserts(stream: DataFrame, log: str, checkpoint: str,
                           available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
-    """Maintain at ``sink`` the current country accounts: latest load per key, raw columns.
+    """Maintain at ``log`` the current country accounts: latest load per key, raw columns.
 
-    Rows before 1950 and incomplete rows are kept: the table holds what was loaded.
+    Rows before 1950 and incomplete rows are kept: the table holds what was loaded. Read it
+    with ``read_current(spark, log, RAW_COLUMNS)``.
     """
     latest = current_accounts(stream)
-    return _start(latest, sink, checkpoint, lambda b: b.select(*RAW_COLUMNS), available_now,
-                  processing_time)
+    return _start(latest, log, checkpoint,
+                  lambda b: b.select(*RAW_COLUMNS, F.lit(True).alias(PRESENT)),
+                  available_now, processing_time)
 
 
 def start_country_panel(stream: DataFrame, classes: DataFrame, parities: DataFrame,
-                        rates: DataFrame, sink: str, checkpoint: str,
+                        rates: DataFrame, log: str, checkpoint: str,
                         available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
-    """Maintain at ``sink`` the country panel of every account row received so far.
+    """Maintain at ``log`` the country panel of every account row received so far.
 
-    The lookups are static tables joined to each micro-batch. A revision that fails the
-    complete-case rule removes its key from the panel, as in the batch build.
+    The lookups are static tables joined to each micro-batch's changed keys. A revision that
+    fails the year floor or the complete-case rule marks its key absent, as in the batch build.
+    Read it with ``read_current(spark, log, PANEL_COLUMNS)``.
     """
     latest = current_accounts(stream, PANEL_INPUT)
 
     def shape(batch: DataFrame) -> DataFrame:
-        return attach_lookups(panel_rows(batch), classes, parities, rates).select(*PANEL_COLUMNS)
+        flagged = batch.withColumn(PRESENT, qualifies())
+        rows = attach_lookups(panel_measures(flagged, (PRESENT,)), classes, parities, rates)
+        return rows.select(*PANEL_COLUMNS, PRESENT)
 
-    return _start(latest, sink, checkpoint, shape, available_now, processing_time)
+    return _start(latest, log, checkpoint, shape, available_now, processing_time)

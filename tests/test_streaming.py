@@ -8,7 +8,12 @@ import time
 
 from profitlens.plans.country_panel import PANEL_COLUMNS, RAW_COLUMNS
 from profitlens.sources import lookups
-from profitlens.streaming.accounts import account_stream, start_account_upserts, start_country_panel
+from profitlens.streaming.accounts import (
+    account_stream,
+    read_current,
+    start_account_upserts,
+    start_country_panel,
+)
 from tests import builders as b
 
 DAY = datetime.timedelta(days=1)
@@ -54,18 +59,19 @@ def test_revisions_late_rows_and_restart(spark, tmp_path):
     source = publish(spark, first, folder, "load-0", now)
     run(upserts, spark, source)
     run(panels, spark, source)
-    assert spark.read.parquet(table).count() == 3
+    assert read_current(spark, table, RAW_COLUMNS).count() == 3
     source = publish(spark, second, folder, "load-1", now + 1)
     for _ in range(2):  # the second pass finds nothing new and must change nothing
         run(upserts, spark, source)
         run(panels, spark, source)
-        current = {(r["countrycode"], r["year"]): r for r in spark.read.parquet(table).collect()}
+        current = {(r["countrycode"], r["year"]): r
+                   for r in read_current(spark, table, RAW_COLUMNS).collect()}
         assert set(current) == {("A", 1999), ("A", 2000), ("A", 2001), ("B", 2000)}
         assert current[("A", 2000)]["Knatcur"] == 120.0
         assert current[("B", 2000)]["LabShare"] is None
-        rows = spark.read.parquet(panel)
+        rows = read_current(spark, panel, PANEL_COLUMNS)
         assert rows.columns == PANEL_COLUMNS
         got = {(r["countrycode"], r["year"]): r for r in rows.collect()}
         assert set(got) == {("A", 1999), ("A", 2000), ("A", 2001)}
         assert got[("A", 2000)]["capital"] == 120.0 and got[("A", 2000)]["xr"] == 2.0
-    assert spark.read.parquet(table).columns == RAW_COLUMNS
+    assert read_current(spark, table, RAW_COLUMNS).columns == RAW_COLUMNS
