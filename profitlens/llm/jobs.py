@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from profitlens.llm.quality_classifier import fit as quadratic_discriminant
+from profitlens.llm.quality_classifier import score_quality, text_statistics
 from profitlens.llm.quality_rules import apply_quality_rules
 from profitlens.sources.tables import read_table
 
@@ -11,3 +14,18 @@ from profitlens.sources.tables import read_table
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the rule cascade for every document."""
     return apply_quality_rules(read_table(spark, folder, "documents"))
+
+
+def _held_out(remainder: int, divisor: int) -> Column:
+    """Whether a document is kept back from learning, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor == remainder, F.lit(False))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of three quarters of them."""
+    features = text_statistics(read_table(spark, folder, "documents")).checkpoint()
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    labelled = features.join(labels.where(~_held_out(2, 4) & F.col("label").isin(0, 1)), "doc_id")
+    scored = score_quality(features, quadratic_discriminant(labelled))
+    return scored.select("doc_id", _held_out(2, 4).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
