@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitlens.llm.language_id import identify_language, learn_languages
 from profitlens.llm.quality_classifier import fit as quadratic_discriminant
 from profitlens.llm.quality_classifier import score_quality, text_statistics
 from profitlens.llm.quality_rules import apply_quality_rules
@@ -29,3 +30,11 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_quality(features, quadratic_discriminant(labelled))
     return scored.select("doc_id", _held_out(2, 4).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learnt from two thirds of them."""
+    docs = read_table(spark, folder, "documents")
+    filters = learn_languages(docs.where(~_held_out(1, 3)))
+    return identify_language(docs, filters).withColumn("held_out", _held_out(1, 3)).select(
+        "doc_id", "held_out", "lang_pred", "score")
