@@ -9,6 +9,8 @@ from profitlens.llm.language_id import identify_language, learn_languages
 from profitlens.llm.quality_classifier import fit as quadratic_discriminant
 from profitlens.llm.quality_classifier import score_quality, text_statistics
 from profitlens.llm.quality_rules import apply_quality_rules
+from profitlens.llm.sampling import per_class
+from profitlens.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from profitlens.sources.tables import read_table
 
 
@@ -38,3 +40,19 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     filters = learn_languages(docs.where(~_held_out(1, 3)))
     return identify_language(docs, filters).withColumn("held_out", _held_out(1, 3)).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, folder: str, texts_per_label: int = 4000) -> ToxicityModel:
+    """Terms and weights learnt from about ``texts_per_label`` labelled texts of either label."""
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    chosen = per_class(labels.where(~_held_out(2, 4) & F.col("label").isin(0, 1)), "doc_id",
+                       "label", texts_per_label)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return learn_toxicity(docs.join(F.broadcast(chosen), "doc_id").checkpoint())
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels of three quarters of them."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", _held_out(2, 4).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
