@@ -10,6 +10,7 @@ from profitlens.llm.quality_classifier import fit as quadratic_discriminant
 from profitlens.llm.quality_classifier import score_quality, text_statistics
 from profitlens.llm.quality_rules import apply_quality_rules
 from profitlens.llm.sampling import per_class
+from profitlens.llm.simhash_dedup import near_duplicates
 from profitlens.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from profitlens.sources.tables import read_table
 
@@ -56,3 +57,10 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scored.select("doc_id", _held_out(2, 4).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near-duplicates it belongs to."""
+    found = near_duplicates(read_table(spark, folder, "documents"), shingle=4, distance=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
