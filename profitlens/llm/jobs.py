@@ -11,6 +11,7 @@ from profitlens.llm.quality_classifier import score_quality, text_statistics
 from profitlens.llm.quality_rules import apply_quality_rules
 from profitlens.llm.sampling import per_class
 from profitlens.llm.simhash_dedup import near_duplicates
+from profitlens.llm.substring_dedup import remove_repeats
 from profitlens.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from profitlens.sources.tables import read_table
 
@@ -64,3 +65,13 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates(read_table(spark, folder, "documents"), shingle=4, distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one holds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = remove_repeats(docs, window=50, counts=("n_words", "n_removed"))
+    spaces = " \t\n\u000b\f\r"
+    words = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(spaces)),
+                             r"[\x20\x09-\x0D]+", " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
