@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.llm.language_id import identify_language, learn_languages
+from profitlens.llm.packing import pack, token_pieces
 from profitlens.llm.quality_classifier import fit as quadratic_discriminant
 from profitlens.llm.quality_classifier import score_quality, text_statistics
 from profitlens.llm.quality_rules import apply_quality_rules
 from profitlens.llm.sampling import per_class
 from profitlens.llm.simhash_dedup import near_duplicates
 from profitlens.llm.substring_dedup import remove_repeats
+from profitlens.llm.tokens import tokenizer_file
 from profitlens.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from profitlens.sources.tables import read_table
 
@@ -75,3 +77,11 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     words = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(spaces)),
                              r"[\x20\x09-\x0D]+", " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    pieces = token_pieces(read_table(spark, folder, "documents"),
+                          tokenizer_file("byte_bpe_50k.json", tokenizer), capacity=2048, end_id=0)
+    return pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"),
+                capacity=2048)
