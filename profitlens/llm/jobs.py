@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitlens.llm.bpe import decode_ids, encode_texts
 from profitlens.llm.language_id import identify_language, learn_languages
 from profitlens.llm.packing import pack, token_pieces
 from profitlens.llm.quality_classifier import fit as quadratic_discriminant
@@ -85,3 +86,13 @@ def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = Non
                           tokenizer_file("byte_bpe_50k.json", tokenizer), capacity=2048, end_id=0)
     return pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"),
                 capacity=2048)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    path = tokenizer_file("word_bpe_49k.json", tokenizer)
+    encoded = encode_texts(read_table(spark, folder, "documents"), path)
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return decode_ids(encoded, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
