@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from profitlens.llm.bpe import decode_ids, encode_texts
 from profitlens.llm.language_id import identify_language, learn_languages
+from profitlens.llm.license_scan import known_licenses, scan_licenses
 from profitlens.llm.packing import pack, token_pieces
 from profitlens.llm.quality_classifier import fit as quadratic_discriminant
 from profitlens.llm.quality_classifier import score_quality, text_statistics
@@ -96,3 +97,8 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = Non
     return decode_ids(encoded, path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts and notices in all documents."""
+    return scan_licenses(read_table(spark, folder, "documents"), known_licenses(spark))
