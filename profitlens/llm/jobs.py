@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.llm.bpe import decode_ids, encode_texts
+from profitlens.llm.embedding_dedup import near_duplicate_vectors
 from profitlens.llm.language_id import identify_language, learn_languages
 from profitlens.llm.license_scan import known_licenses, scan_licenses
 from profitlens.llm.packing import pack, token_pieces
@@ -102,3 +103,9 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = Non
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices in all documents."""
     return scan_licenses(read_table(spark, folder, "documents"), known_licenses(spark))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings, and which vector of each group is kept."""
+    found = near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
