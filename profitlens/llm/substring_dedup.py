@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from profitlens.llm.scratch import scratch_tables
 from profitlens.llm.text import Texts, Words, _Powers, covered, map_texts, mix, slices, totals
 
 ANCHOR_WORDS = 8
@@ -115,29 +116,35 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Ranges may overlap. Documents without any have no row.
     """
-    blocks = reference_blocks(docs, key, text, window).withColumnRenamed(key, "key").checkpoint()
+    with scratch_tables(docs.sparkSession, "repeated_spans") as store:
+        return _find_spans(docs, key, text, window, store).checkpoint()
+
+
+def _find_spans(docs: DataFrame, key: str, text: str, window: int,
+                store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    blocks = store(reference_blocks(docs, key, text, window).withColumnRenamed(key, "key"))
     each = blocks.select("key", "starts", F.posexplode(F.arrays_zip("anchors", "contents"))).select(
         "key", F.col("col.anchors").alias("anchor"), F.col("col.contents").alias("content"),
         F.col("starts")[F.col("pos")].alias("start"), F.col("starts")[F.col("pos") + 1].alias("stop"))
     index = each.groupBy("anchor", "content").agg(F.min("key").alias("first"),
-                                                  F.max("key").alias("last")).checkpoint()
+                                                  F.max("key").alias("last"))
     ends = index.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
         "anchor", F.lit(True).alias("at_end"))
     index = index.join(ends, "anchor", "left").where("first < last or at_end")
-    shared = each.join(index, ["anchor", "content"]).where("key > first or at_end").select(
-        "key", "start", "stop", (F.col("key") > F.col("first")).alias("inside")).checkpoint()
+    shared = store(each.join(index, ["anchor", "content"]).where("key > first or at_end").select(
+        "key", "start", "stop", (F.col("key") > F.col("first")).alias("inside")))
     factors = shared.where("inside").select("key", "start", (F.col("stop") + window - 1).alias("stop"))
 
     # The windows of the first document with each content stand for all of its copies.
     asked = shared.where("not inside").groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("b")).select(
         "key", F.col("b.start").alias("starts"), F.col("b.stop").alias("stops"))
-    compared = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(asked, "key")
-                .select("key", "text", "starts", "stops")
-                .mapInArrow(_windows_of(window), T.StructType([
-                    T.StructField("key", docs.schema[key].dataType),
-                    T.StructField("start", T.IntegerType()), T.StructField("hash", T.LongType())]))
-                .checkpoint())
+    schema = T.StructType([T.StructField("key", docs.schema[key].dataType),
+                           T.StructField("start", T.IntegerType()),
+                           T.StructField("hash", T.LongType())])
+    compared = store(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+                     .join(asked, "key").select("key", "text", "starts", "stops")
+                     .mapInArrow(_windows_of(window), schema))
     known = compared.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")
                                          ).where("first < last").select("hash", "first")
     matched = compared.join(known, "hash").where("key > first").select(
