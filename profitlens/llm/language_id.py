@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from profitlens.llm.sampling import per_class
-from profitlens.llm.text import Texts, map_texts, mix, slices, totals
+from profitlens.llm.text import Texts, filter_texts, map_texts, mix, slices, totals
 
 UNKNOWN = "und"
 SIZES = (3, 4)
@@ -177,3 +177,8 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, key: str = "doc
         return [names.take(pa.array(np.where(best < 0, len(names) - 1, best))), score]
 
     return map_texts(docs, key, text, fields, lambda: run)
+
+
+def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose language isn't ``und``."""
+    return filter_texts(docs, text, lambda: lambda texts: filters.decide(texts)[0] >= 0)

@@ -124,12 +124,17 @@ def _terms_of(text: str) -> set[str]:
     return found
 
 
-def learn_terms(sample: DataFrame, text: str = "text", lift: float = 8.0, least_texts: int = 5,
-                least_share: float = 0.004, most_terms: int = 300) -> list[Term]:
-    """Terms that are ``lift`` times as frequent in toxic texts of ``sample`` as in others.
-
-    ``sample`` has a text and a 0/1 ``label``. A beginning is lengthened while nine tenths of its
-    toxic texts share the next letter, so a term is a whole word where only that word counts.
+def learn_terms(sample: DataFrame, text: str = "text", base: tuple[str, ...] = ABUSE,
+                lift: float = 8.0, least_texts: int = 5, least_share: float = 0.004,
+                most_terms: int = 300, most_candidates: int = 5000) -> list[Term]:
+    """Terms that explain why texts of ``sample`` are toxic, beside those in ``base``.
+
+    ``sample`` has a text and a 0/1 ``label``. Candidates are ``lift`` times as frequent in toxic
+    texts as in others. A beginning is lengthened while nine tenths of its toxic texts share the
+    next letter, so a term is a whole word where only that word counts. Of the candidates, the one
+    found in most toxic texts without a term yet is taken, again and again, until none adds
+    ``least_texts`` texts and ``least_share`` of all. Words that merely come along, as in copies of one toxic
+    text, thus stay out.
     """
 
     def count(batches):
@@ -142,38 +147,58 @@ def learn_terms(sample: DataFrame, text: str = "text", lift: float = 8.0, least_
             [pa.array(terms, pa.string()), *(pa.array([counts[k][t] for t in terms], pa.int64())
                                              for k in (0, 1))], ["term", "clean", "toxic"])
 
+    sample = sample.select(text, F.col("label").cast("int").alias("label"))
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     clean, toxic = max(1, totals.get(0, 0)), totals.get(1, 0)
     least = max(least_texts, least_share * toxic)
-    rows = (sample.select(text, F.col("label").cast("int"))
-            .mapInArrow(count, "term string, clean long, toxic long").groupBy("term")
+    rows = (sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term")
             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
             .where((F.col("toxic") >= least)
                    & (F.col("toxic") * clean >= lift * toxic * (F.col("clean") + 0.5)))
-            .orderBy(F.desc("toxic"), "term").limit(200 * most_terms).collect())
+            .orderBy(F.desc("toxic"), "term").limit(10 * most_candidates).collect())
     frequency = {r["term"]: r["toxic"] for r in rows}
     longer: dict[str, list[str]] = {}
     for term in frequency:
-        stem = term[:-1]
-        longer.setdefault(stem, []).append(term)
-    chosen: dict[str, int] = {}
-    for term in sorted(frequency, key=len):
-        if any(term.startswith(c) for c in chosen if not c.endswith("$")):
-            continue
+        longer.setdefault(term[:-1], []).append(term)
+    candidates: set[str] = set()
+    for term in frequency:
         while not term.endswith("$") and (
-                next_terms := [t for t in longer.get(term, ())
-                               if frequency[t] >= 0.9 * frequency[term]]):
-            term = max(next_terms, key=lambda t: (frequency[t], t))
-        chosen[term] = frequency[term]
-    best = sorted(chosen, key=lambda t: (-chosen[t], t))[:most_terms]
-    return [Term(t.rstrip("$"), not t.endswith("$")) for t in best]
+                following := [t for t in longer.get(term, ())
+                              if frequency[t] >= 0.9 * frequency[term]]):
+            term = max(following, key=lambda t: (frequency[t], t))
+        candidates.add(term)
+    given = {f"{word}$" for word in base}
+    order = [*given, *sorted(candidates - given, key=lambda t: (-frequency[t], t))[:most_candidates]]
+    numbers = {term: i for i, term in enumerate(order)}
+
+    def find(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(
+                [[numbers[t] for t in _terms_of(v or "") if t in numbers]
+                 for v in batch.column(0).to_pylist()], pa.list_(pa.int32()))], ["found"])
+
+    texts = sample.where("label = 1").select(text).mapInArrow(find, "found array<int>").collect()
+    left = [set(r["found"]) for r in texts if not any(i < len(given) for i in r["found"])]
+    chosen: list[str] = []
+    while left and len(chosen) < most_terms:
+        best, n = min(Counter(i for found in left for i in found).items(),
+                      key=lambda x: (-x[1], x[0]), default=(0, 0))
+        if n < least:
+            break
+        chosen.append(order[best])
+        left = [found for found in left if best not in found]
+    # Terms that mostly stand beside others add no texts, but are as telling if nearly as frequent.
+    often = 0.3 * max((frequency[t] for t in chosen), default=math.inf)
+    chosen += [t for t in order[len(given):] if t not in chosen and frequency[t] >= often][
+        : most_terms - len(chosen)]
+    return [Term(t.rstrip("$"), not t.endswith("$")) for t in chosen]
 
 
 def learn_toxicity(sample: DataFrame, text: str = "text", base: tuple[str, ...] = ABUSE,
                    **options) -> ToxicityModel:
     """Learn terms, their weights and the score's line from ``sample``, a bounded set of labelled
     texts (``text`` and a 0/1 ``label``)."""
-    learnt = [t for t in learn_terms(sample, text, **options) if t.letters not in base]
+    learnt = learn_terms(sample, text, base, **options)
     lexicon = FuzzyLexicon([*(Term(w) for w in base), *learnt])
     model = ToxicityModel(lexicon, np.ones(2 * len(lexicon.terms)))
 
@@ -199,10 +224,12 @@ def learn_toxicity(sample: DataFrame, text: str = "text", base: tuple[str, ...]
     for r in rows:
         seen[r["label"], list(set(r["outcomes"]))] += r["count"]
     odds = np.log((seen[1] + 0.5) / (total[1] + 1)) - np.log((seen[0] + 0.5) / (total[0] + 1))
-    # A form that the labels hardly show keeps a plain weight: the term's own, or less if misspelled.
-    unseen = seen.sum(axis=0) < 3
-    plain = np.where(np.arange(len(odds)) % 2, math.log(8), math.log(20))
-    model.weights = np.clip(np.where(unseen, plain, odds), 0, 8)
+    # A form that the labels hardly show weighs as much as terms do by default, or as the term
+    # that it misspells.
+    rare = seen.sum(axis=0) < 3
+    odds[::2] = np.where(rare[::2], math.log(20), odds[::2])
+    odds[1::2] = np.where(rare[1::2] & (seen[0, 1::2] == 0), 0.7 * odds[::2], odds[1::2])
+    model.weights = np.clip(odds, 0, 8)
     evidence = np.array([math.log1p(sum(model.weights[o] * f for o, f in
                                         zip(r["outcomes"], r["factors"]))) for r in rows])
     repeats = np.array([r["count"] for r in rows])
