@@ -177,10 +177,10 @@ def _checked(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x, y = (_matrix(batch.column(i), np.float64) for i in (2, 3))
-                keep = pa.array(np.einsum("ij,ij->i", x, y) >= threshold)
-                yield pa.RecordBatch.from_arrays([c.filter(keep) for c in batch.columns[:2]], ["a", "b"])
+            units = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            keep = pa.array([bool(np.frombuffer(x) @ np.frombuffer(y) >= threshold) for x, y in units],
+                            pa.bool_())
+            yield pa.RecordBatch.from_arrays([c.filter(keep) for c in batch.columns[:2]], ["a", "b"])
 
     return both.mapInArrow(run, "a long, b long")
 
