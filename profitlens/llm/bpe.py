@@ -17,6 +17,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -133,12 +134,20 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids",
 
     def run(batches):
         decoder = load_tokenizer(tokenizer)
+        tokens = pa.array([decoder.id_to_token(i) for i in range(decoder.get_vocab_size())])
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS):
                 part = batch.slice(low, ROWS)
-                lists = [v if v is not None else [] for v in part.column(position).to_pylist()]
-                texts = decoder.decode_batch(lists, skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
-                                                 schema.names)
+                lists = part.column(position)
+                if decoder.decoder:
+                    texts = pa.array(decoder.decode_batch([v or [] for v in lists.to_pylist()],
+                                                          skip_special_tokens=False), pa.string())
+                else:
+                    # Without rules of its own, a tokenizer's text is its tokens between spaces.
+                    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+                    bounds = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+                    texts = pc.binary_join(
+                        pa.ListArray.from_arrays(bounds, tokens.take(lists.flatten())), " ")
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], schema.names)
 
     return encoded.mapInArrow(run, schema)
