@@ -6,16 +6,18 @@ looked up in a table that each task fills as it goes. The ids equal those of enc
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 from profitlens.llm.text import Texts
 
 #: Pieces that a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 #: A byte-level tokenizer keeps a space with the word behind it, and never joins across its front.
 BEFORE_SPACE = re.compile(r"(?= \S)")
 
@@ -34,6 +36,39 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+#: How a byte-level pre-tokenizer splits text.
+BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+                    r"|\s+(?!\S)|\s+")
+
+
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: itself if it is visible,
+    else the next free one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def merge_ranks(path: str) -> tiktoken.Encoding | None:
+    """The same vocabulary for a library that is several times as fast on new words.
+
+    None unless the tokenizer is plain byte-level BPE whose ids follow the order of its merges.
+    """
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    model, split = settings["model"], settings["pre_tokenizer"] or {}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", ())]
+    vocabulary, values = model["vocab"], byte_values()
+    if (settings["normalizer"] or model.get("end_of_word_suffix") or model.get("ignore_merges")
+            or split.get("type") != "ByteLevel" or not split.get("use_regex")
+            or split.get("add_prefix_space")
+            or any(vocabulary[a + b] != 256 + i for i, (a, b) in enumerate(merges))):
+        return None
+    plain = {*values, *("".join(m) for m in merges)}
+    ranks = {bytes(values[c] for c in token): vocabulary[token] for token in plain}
+    return tiktoken.Encoding("text", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class _Numbers(dict):
     """Numbers pieces of text in the order in which they are first asked for."""
 
@@ -50,7 +85,7 @@ class TextEncoder:
     """Encodes blocks of texts. ``keeps_spaces`` says whether spaces become part of tokens."""
 
     def __init__(self, path: str, keeps_spaces: bool):
-        self.tokenizer = load_tokenizer(path)
+        self.tokenizer, self.ranks = load_tokenizer(path), merge_ranks(path)
         self.split = BEFORE_SPACE.split if keeps_spaces else lambda text: text.split(" ")
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
@@ -60,6 +95,8 @@ class TextEncoder:
         self.numbers, self.ids, self.starts = _Numbers(), np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        if self.ranks and not any(map(self.special.search, pieces)):
+            return [self.ranks.encode_ordinary(p) for p in pieces]
         return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
