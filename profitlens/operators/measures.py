@@ -6,6 +6,8 @@ of a group are always ratios of summed amounts, never means of row ratios.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,13 +61,18 @@ def convert_currency(df: DataFrame, factor: str, amounts=AMOUNTS) -> DataFrame:
     return df.where(f.isNotNull()).withColumns({a: ratio(a, f) for a in amounts})
 
 
-def year_range(df: DataFrame, start: int | None = None, end: int | None = None,
-               period: str = "year") -> DataFrame:
-    """Rows with ``start <= period <= end``; an omitted bound is open."""
+def as_year(bound: int | datetime.date) -> int:
+    """A year, given as a number or as any day of it."""
+    return bound.year if isinstance(bound, datetime.date) else int(bound)
+
+
+def year_range(df: DataFrame, start: int | datetime.date | None = None,
+               end: int | datetime.date | None = None, period: str = "year") -> DataFrame:
+    """Rows with ``start <= period <= end``, both years or dates; an omitted bound is open."""
     if start is not None:
-        df = df.where(F.col(period) >= F.lit(int(start)))
+        df = df.where(F.col(period) >= F.lit(as_year(start)))
     if end is not None:
-        df = df.where(F.col(period) <= F.lit(int(end)))
+        df = df.where(F.col(period) <= F.lit(as_year(end)))
     return df
 
 

@@ -27,6 +27,8 @@ VARIABLES = {
     "EMP": "emp",
     "H_EMPE": "h_empe",
 }
+# The variables behind the rate of profit and its parts.
+AMOUNT_VARIABLES = {v: VARIABLES[v] for v in ("VA", "CAP", "K")}
 YEARS = tuple(range(2000, 2015))
 # Economies renamed to match the country panel, and economies left out (no parities).
 RENAMES = {"GBR": "United Kingdom"}
@@ -50,11 +52,12 @@ def raw_industry_accounts(raw: DataFrame, years=YEARS) -> DataFrame:
     )
 
 
-def distinct_accounts(raw: DataFrame, years=YEARS) -> DataFrame:
+def distinct_accounts(raw: DataFrame, years=YEARS, excluded=()) -> DataFrame:
     """One row per (country, code, variable); exact repeats collapse, differing rows fail.
 
     The smallest and largest full row of each key are computed in one partial aggregate;
-    a key is valid when they are equal.
+    a key is valid when they are equal. Economies in ``excluded`` are checked like all others and
+    then dropped; the condition reads the checked row, so Spark can't move it ahead of the check.
     """
     values = ["description", *[year_column(y) for y in years]]
     rows = raw_industry_accounts(raw, years)
@@ -71,6 +74,9 @@ def distinct_accounts(raw: DataFrame, years=YEARS) -> DataFrame:
         .otherwise(F.raise_error(message))
         .alias("_row"),
     )
+    if excluded:
+        checked = checked.where(F.when(F.col("_row").isNotNull(),
+                                       ~F.col("country").isin(list(excluded))))
     return checked.select(*ACCOUNT_KEYS, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
@@ -85,17 +91,16 @@ def economy_names(names: DataFrame, renames: dict[str, str] = RENAMES) -> DataFr
 
 def named_accounts(raw: DataFrame, names: DataFrame, years=YEARS, excluded=EXCLUDED,
                    renames: dict[str, str] = RENAMES) -> DataFrame:
-    """Distinct account rows of named, not excluded economies, keyed by ``countrycode``.
-
-    The exclusion is a filter on the raw key column, which Spark pushes into the scan.
-    """
-    kept = raw.where(~F.col("country").isin(list(excluded))) if excluded else raw
-    rows = distinct_accounts(kept, years).withColumnRenamed("country", "countrycode")
+    """Distinct account rows of named, not excluded economies, keyed by ``countrycode``."""
+    rows = distinct_accounts(raw, years, excluded).withColumnRenamed("country", "countrycode")
     return rows.join(economy_names(names, renames), "countrycode", "inner")
 
 
 def pivot_years(named: DataFrame, years=YEARS, variables: dict[str, str] = VARIABLES) -> DataFrame:
-    """One row per (economy, industry, year) with one column per variable, NULL where absent."""
+    """One row per (economy, industry, year) with one column per variable, NULL where absent.
+
+    Industries that report none of ``variables`` keep their rows, with NULL in every column.
+    """
     ids = ["countrycode", "country", "code", "description"]
     cells = {
         (var, y): F.max(F.when(F.col("variable") == F.lit(var), F.col(year_column(y))))
@@ -117,16 +122,38 @@ def pivot_years(named: DataFrame, years=YEARS, variables: dict[str, str] = VARIA
     return wide.select(*ids, F.inline(per_year))
 
 
+def industry_members(accounts: DataFrame, names: DataFrame, parities: DataFrame,
+                     rates: DataFrame, years=YEARS, excluded=EXCLUDED) -> DataFrame:
+    """The distinct ``country, description`` pairs of the panel, without building it.
+
+    A pair is in the panel if its economy is named, not excluded, and has both rates in one of
+    ``years``. No yearly amount is read.
+    """
+    pairs = accounts.select(F.col("country").cast("string").alias("countrycode"),
+                            F.col("description").cast("string").alias("description")).distinct()
+    if excluded:
+        pairs = pairs.where(~F.col("countrycode").isin(list(excluded)))
+    within = F.col("year").between(min(years), max(years))
+    rated = parities.where(within).select("countrycode", "year").join(
+        rates.where(within).select("countrycode", "year"), ["countrycode", "year"]
+    ).select("countrycode").distinct()
+    return pairs.join(rated, "countrycode", "left_semi").join(
+        economy_names(names), "countrycode").select("country", "description").distinct()
+
+
 def industry_panel(accounts: DataFrame, names: DataFrame, parities: DataFrame,
-                   rates: DataFrame, years=YEARS) -> DataFrame:
+                   rates: DataFrame, years=YEARS,
+                   variables: dict[str, str] = VARIABLES) -> DataFrame:
     """The industry panel: one row per (countrycode, code, description, year).
 
     A (countrycode, year) needs a parity row (even zero or missing) and an exchange-rate row.
     ``output`` is value added, ``profit`` capital compensation, ``capital`` the capital stock;
-    the ratios are gross: no depreciation is netted.
+    the ratios are gross: no depreciation is netted. ``variables`` names what a caller needs,
+    output, profit and capital at least; columns of other variables are left out.
     """
-    rows = pivot_years(named_accounts(accounts, names, years), years)
+    rows = pivot_years(named_accounts(accounts, names, years), years, variables)
     with_rates = rows.join(parities, ["countrycode", "year"], "inner").join(
         rates, ["countrycode", "year"], "inner"
     )
-    return gross_ratios(with_rates).select(*PANEL_COLUMNS)
+    missing = set(VARIABLES.values()) - set(variables.values())
+    return gross_ratios(with_rates).select(*[c for c in PANEL_COLUMNS if c not in missing])

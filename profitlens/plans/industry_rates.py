@@ -25,6 +25,18 @@ def global_rate_from_industries(panel: DataFrame, factor: str = "ppp",
     return rate_series(rows, []).select(*SERIES_COLUMNS)
 
 
+def region_rate_from_industries(panel: DataFrame, regions: DataFrame, factor: str = "ppp",
+                                start: int | None = DEFAULT_START,
+                                end: int | None = None) -> DataFrame:
+    """The ratios of :func:`global_rate_from_industries` within each geographic region.
+
+    ``regions`` gives the ``region`` of each ``countrycode``; economies without one are left out.
+    """
+    rows = panel.join(regions.select("countrycode", "region"), "countrycode")
+    rows = year_range(convert_currency(rows, factor), start, end)
+    return rate_series(rows, ["region"]).select("region", *SERIES_COLUMNS)
+
+
 def country_rate_from_industries(panel: DataFrame, start: int | None = DEFAULT_START,
                                  end: int | None = None,
                                  country: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.plans.country_panel import country_panel
+from profitlens.plans.industry_panel import VARIABLES, industry_panel
 from profitlens.sources import lookups
 from profitlens.sources.tables import (
     COUNTRY_ACCOUNTS,
@@ -43,13 +44,17 @@ def country_panel_of(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def industry_panel_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The industry panel of the tables in ``folder``, as a lazy plan."""
-    from profitlens.plans.industry_panel import industry_panel
-
-    return industry_panel(
+def industry_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, ...]:
+    """What the industry panel is built from: accounts, economy names, parities, exchange rates."""
+    return (
         read_table(spark, folder, INDUSTRY_ACCOUNTS),
         read_table(spark, folder, INDUSTRY_NAMES),
         parities(spark, folder),
         exchange_rates(spark, folder),
     )
+
+
+def industry_panel_of(spark: SparkSession, folder: str,
+                      variables: dict[str, str] = VARIABLES) -> DataFrame:
+    """The industry panel of the tables in ``folder``, as a lazy plan."""
+    return industry_panel(*industry_inputs(spark, folder), variables=variables)

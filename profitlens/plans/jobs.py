@@ -16,9 +16,11 @@ from profitlens.operators import catalog
 from profitlens.plans import comparison, decomposition, inputs, quality
 from profitlens.plans import country_rates as cr
 from profitlens.plans import industry_rates as ir
+from profitlens.plans.industry_panel import AMOUNT_VARIABLES, industry_members
 from profitlens.plans.profitability import profitability
 from profitlens.sources.csv import export_csv
 from profitlens.sources.tables import (
+    INCOME_CLASSES,
     INDUSTRY_ACCOUNTS,
     INDUSTRY_NAMES,
     read_table,
@@ -108,12 +110,21 @@ def rate_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 # Industry-panel series -----------------------------------------------------------------------
 
+def _amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The industry panel with only the amounts that ratios of sums need."""
+    return inputs.industry_panel_of(spark, folder, AMOUNT_VARIABLES)
+
+
+def _industry_members(spark: SparkSession, folder: str) -> DataFrame:
+    return industry_members(*inputs.industry_inputs(spark, folder))
+
+
 def global_rate_from_industries(spark: SparkSession, folder: str) -> DataFrame:
-    return ir.global_rate_from_industries(inputs.industry_panel_of(spark, folder))
+    return ir.global_rate_from_industries(_amounts(spark, folder))
 
 
 def country_rate_from_industries(spark: SparkSession, folder: str) -> DataFrame:
-    return ir.country_rate_from_industries(inputs.industry_panel_of(spark, folder))
+    return ir.country_rate_from_industries(_amounts(spark, folder))
 
 
 def industry_global_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,7 +257,7 @@ def linear_trend_by_country_industry(spark: SparkSession, folder: str) -> DataFr
 # Catalogue -------------------------------------------------------------------------------------
 
 def industry_list(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.numbered_values(inputs.industry_panel_of(spark, folder), "description")
+    return catalog.numbered_values(_industry_members(spark, folder), "description")
 
 
 def country_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,17 +270,17 @@ def income_group_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.coverage(inputs.country_panel_of(spark, folder),
-                            inputs.industry_panel_of(spark, folder))
+                            _industry_members(spark, folder))
 
 
 def country_availability_in_industries(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.availability(spark, REQUESTED_COUNTRIES, inputs.industry_panel_of(spark, folder))
+    return catalog.availability(spark, REQUESTED_COUNTRIES, _industry_members(spark, folder))
 
 
 def panel_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.panel_source_comparison(
         _countries(spark, folder),
-        ir.country_rate_from_industries(inputs.industry_panel_of(spark, folder)),
+        ir.country_rate_from_industries(_amounts(spark, folder)),
     )
 
 
@@ -315,7 +326,8 @@ def export_country_series_csv(spark: SparkSession, folder: str) -> DataFrame:
 def export_industry_global_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every industry's world series as CSV, one sub-folder per industry, read back."""
     rows = _industries(spark, folder).select("description", "year", "rop", "ps", "ocr")
-    return export_csv(spark, rows, new_output_dir(spark, "industry_global_csv"), ["description"])
+    return export_csv(spark, rows, new_output_dir(spark, "industry_global_csv"),
+                      group_by="description")
 
 
 def export_industry_country_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,10 +346,21 @@ def loess_trend_by_country_industry(spark: SparkSession, folder: str) -> DataFra
 
 def growth_decomposition_global_from_industries(spark: SparkSession, folder: str) -> DataFrame:
     """Growth decomposition of the world series summed from the industry panel."""
-    series = ir.global_rate_from_industries(inputs.industry_panel_of(spark, folder))
+    series = ir.global_rate_from_industries(_amounts(spark, folder))
     return decomposition.growth_of(series, [])
 
 
 def trend_ocr_ps_global(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line trends of the default world series' output-capital ratio and profit share."""
     return decomposition.trend_of_levels(_world(spark, folder), [], "linear")
+
+
+def trend_grid_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country's trend curves of the rate of profit, by all methods, as its chart draws them."""
+    return decomposition.trend_curves(_countries(spark, folder), ["countrycode"])
+
+
+def group_rate_from_industries_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly ratios of sums per geographic region, from the industry panel."""
+    return ir.region_rate_from_industries(_amounts(spark, folder),
+                                          read_table(spark, folder, INCOME_CLASSES))

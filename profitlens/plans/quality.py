@@ -6,7 +6,7 @@ the panel build by hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.functions.columns import all_present
@@ -35,28 +35,17 @@ def country_rows_rejected(raw: DataFrame, first_year: int = FIRST_YEAR) -> DataF
     ``repeat`` (an exact copy of the row the panel uses), ``before_1950``, ``incomplete``.
     Identical rejected rows appear as often as they occur.
 
-    The latest load per key is a partial aggregate joined back by key; a key loaded very often
-    is split by adaptive execution's skew handling instead of landing in one task.
+    The accounts are read once: copies are counted per distinct row, and the latest load of a key
+    is found among these.
     """
-    rows = raw_country_accounts(raw)
-    latest = rows.groupBy(*KEYS).agg(F.max("loaded_at").alias("_latest"))
-    tagged = rows.join(latest, KEYS, "inner")
-    superseded = tagged.where(F.col("loaded_at") < F.col("_latest")).select(
-        *RAW_COLUMNS, F.lit("superseded").alias("reason")
-    )
-    current = tagged.where(F.col("loaded_at") == F.col("_latest")).groupBy(*RAW_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
-    repeats = current.where(F.col("_copies") > 1).select(
-        *RAW_COLUMNS,
-        F.lit("repeat").alias("reason"),
-        F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int"))).alias("_copy"),
-    ).drop("_copy")
-    reason = F.when(F.col("year") < first_year, F.lit("before_1950")).when(
-        ~all_present(REQUIRED), F.lit("incomplete")
-    )
-    unused = current.select(*RAW_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
-    return superseded.unionByName(repeats).unionByName(unused)
+    copies = raw_country_accounts(raw).groupBy(*RAW_COLUMNS).agg(F.count("*").cast("int").alias("_n"))
+    latest = F.max("loaded_at").over(Window.partitionBy(*KEYS))
+    unused = F.when(F.col("year") < first_year, "before_1950").when(~all_present(REQUIRED), "incomplete")
+    extra = F.array_repeat(F.lit("repeat"), F.col("_n") - 1)
+    reasons = F.when(F.col("loaded_at") < latest, F.array_repeat(F.lit("superseded"), F.col("_n"))).when(
+        unused.isNull(), extra).otherwise(F.concat(extra, F.array(unused)))
+    return copies.select(*RAW_COLUMNS, reasons.alias("_reasons")).select(
+        *RAW_COLUMNS, F.explode("_reasons").alias("reason"))
 
 
 def industry_cells_rejected(accounts: DataFrame, names: DataFrame, parities: DataFrame,

@@ -199,3 +199,36 @@ def test_stream_free_upsert_equals_latest(spark, odd):
 
     assert_same_rows([tuple(r) for r in merged.collect()],
                      [tuple(r) for r in current_accounts(raw).collect()])
+
+
+def test_conflicting_rows_of_an_excluded_economy_fail(spark):
+    from profitlens.plans.industry_panel import industry_panel
+
+    rows = b.industry_accounts(spark, [("TWN", "A01", "VA", 1.0), ("TWN", "A01", "VA", 2.0),
+                                       ("AAA", "A01", "VA", 2.0)])
+    ppp = lookups.parities(b.rates(spark, [("AAA", 2000, 1.0)]))
+    xr = lookups.exchange_rates(b.rates(spark, [("AAA", 2000, 1.0)], "EXCH"))
+    panel = industry_panel(rows, b.names(spark, [("AAA", "A"), ("TWN", "T")]), ppp, xr)
+    with pytest.raises(Exception, match="two different industry-account rows"):
+        panel.collect()
+    same = industry_panel(rows.dropDuplicates(["country"]), b.names(spark, [("AAA", "A"), ("TWN", "T")]),
+                          ppp, xr)
+    assert [r["countrycode"] for r in same.collect()] == ["AAA"]
+
+
+def test_industry_members_equal_the_panel(spark, odd):
+    from profitlens.plans.industry_panel import industry_members
+
+    want = inputs.industry_panel_of(spark, odd).select("country", "description").distinct().collect()
+    got = industry_members(*inputs.industry_inputs(spark, odd)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_dates_as_range_bounds(spark):
+    import datetime
+
+    from profitlens.operators.measures import year_range
+
+    years = spark.range(1990, 2000).withColumnRenamed("id", "year")
+    found = year_range(years, datetime.date(1992, 5, 1), datetime.datetime(1994, 1, 1)).collect()
+    assert [r["year"] for r in found] == [1992, 1993, 1994]

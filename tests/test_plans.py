@@ -45,6 +45,20 @@ def test_year_filter_and_columns_reach_the_scan(spark, sf001):
     assert country_scans and all("pop" not in s for s in country_scans)
 
 
-def test_excluded_economy_filter_reaches_the_scan(spark, sf001):
-    text = plan_text(jobs.industry_global_rate(spark, sf001))
+def test_lists_read_no_yearly_amounts(spark, sf001):
+    for name in ("industry_list", "panel_coverage", "country_availability_in_industries"):
+        text = plan_text(getattr(jobs, name)(spark, sf001))
+        assert "y2000" not in text and "y2014" not in text, name
     assert "Not(EqualTo(country,TWN))" in text or "Not(In(country, [TWN]))" in text
+
+
+def test_amount_series_compute_no_other_variable(spark, sf001):
+    text = plan_text(jobs.global_rate_from_industries(spark, sf001))
+    assert "_VA_2000" in text and "_EMP_2000" not in text and "_GO_2000" not in text
+
+
+def test_rejected_rows_read_the_accounts_once(spark, sf001):
+    from profitlens.plans import inputs, quality
+
+    text = plan_text(quality.country_rows_rejected(inputs.country_accounts(spark, sf001)))
+    assert text.count("ReadSchema") == 1
