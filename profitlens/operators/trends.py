@@ -55,7 +55,7 @@ def polynomial_trend(series: DataFrame, keys: list[str], value: str = "rop", deg
     staged = staged.withColumns({f"_c{k}": c for k, c in enumerate(solve(a, b))})
     fitted = sum((F.col(f"_c{k}") * F.pow(u, k) for k in range(degree + 1)), F.lit(0.0))
     result = staged.withColumn(out, F.when(F.col("_distinct") > degree, fitted))
-    return result.drop(*[c for c in result.columns if c.startswith("_")])
+    return result.select(*series.columns, out)
 
 
 def _loess_at(df: DataFrame, points: str, x0: str, span: float, out: str) -> DataFrame:

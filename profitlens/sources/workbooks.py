@@ -25,7 +25,9 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
-ROW_SCHEMA = "path string, modified timestamp, row_number int, cells array<string>"
+ROW_SCHEMA = "path string, modified timestamp, header array<string>, cells array<string>"
+# Where workbooks come from: paths, or a table of ``path, modificationTime, content``.
+Workbooks = str | list[str] | DataFrame
 
 
 def _column_index(letters: str) -> int:
@@ -88,26 +90,30 @@ def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
     return rows
 
 
-def read_sheet_cells(spark: SparkSession, paths: str | list[str], sheet: str, skip_rows: int = 0,
+def workbook_files(spark: SparkSession, workbooks: Workbooks) -> DataFrame:
+    """``path, modificationTime, content`` of the workbooks at some paths, or of such a table."""
+    if isinstance(workbooks, DataFrame):
+        return workbooks.select("path", "modificationTime", "content")
+    return spark.read.format("binaryFile").load(workbooks).select("path", "modificationTime", "content")
+
+
+def read_sheet_cells(spark: SparkSession, workbooks: Workbooks, sheet: str, skip_rows: int = 0,
                      first_n_cols: int | None = None) -> DataFrame:
-    """``path, modified, row_number, cells`` for every row of ``sheet`` in every workbook.
+    """``path, modified, header, cells`` for every row below the header of ``sheet``.
 
-    ``skip_rows`` leading rows are dropped and only the first ``first_n_cols`` cells are kept;
-    ``row_number`` counts the remaining rows from 0 (the header).
+    ``skip_rows`` leading rows are dropped and only the first ``first_n_cols`` cells are kept; the
+    first remaining row of a workbook is its header. Each workbook is parsed once.
     """
-    files = spark.read.format("binaryFile").load(paths)
-
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, modified, content in zip(batch["path"], batch["modificationTime"],
                                                batch["content"]):
-                for i, cells in enumerate(sheet_rows(bytes(content), sheet)[skip_rows:]):
-                    kept = cells[:first_n_cols] if first_n_cols else cells
-                    out.append((path, modified, i, kept))
-            yield pd.DataFrame(out, columns=["path", "modified", "row_number", "cells"])
+                header, *rows = [cells[:first_n_cols] for cells in
+                                 sheet_rows(bytes(content), sheet)[skip_rows:]] or [[]]
+                yield pd.DataFrame([(path, modified, header, cells) for cells in rows],
+                                   columns=["path", "modified", "header", "cells"])
 
-    return files.select("path", "modificationTime", "content").mapInPandas(parse, ROW_SCHEMA)
+    return workbook_files(spark, workbooks).mapInPandas(parse, ROW_SCHEMA)
 
 
 def _header_text(c) -> F.Column:
@@ -115,7 +121,7 @@ def _header_text(c) -> F.Column:
     return F.regexp_replace(F.trim(c), r"\.0+$", "")
 
 
-def read_workbooks(spark: SparkSession, paths: str | list[str], sheet: str,
+def read_workbooks(spark: SparkSession, workbooks: Workbooks, sheet: str,
                    types: dict[str, str], skip_rows: int = 0,
                    first_n_cols: int | None = None,
                    renames: dict[str, str] | None = None) -> DataFrame:
@@ -127,11 +133,8 @@ def read_workbooks(spark: SparkSession, paths: str | list[str], sheet: str,
     ``renames`` maps header names to output names. The ``source_file`` and ``file_modified``
     columns say where each row came from.
     """
-    cells = read_sheet_cells(spark, paths, sheet, skip_rows, first_n_cols)
-    headers = cells.where(F.col("row_number") == 0).select(
-        "path", F.transform("cells", _header_text).alias("header")
-    )
-    body = cells.where(F.col("row_number") > 0).join(headers, "path")
+    body = read_sheet_cells(spark, workbooks, sheet, skip_rows, first_n_cols).withColumn(
+        "header", F.transform("header", _header_text))
     renames = renames or {}
     columns = []
     for name, kind in types.items():
@@ -160,13 +163,13 @@ COUNTRY_TYPES = {
 }
 
 
-def country_accounts_from_workbooks(spark: SparkSession, paths: str | list[str],
+def country_accounts_from_workbooks(spark: SparkSession, workbooks: Workbooks,
                                     sheet: str = COUNTRY_SHEET) -> DataFrame:
     """The raw national-accounts table from the named sheet of many workbooks."""
-    return read_workbooks(spark, paths, sheet, COUNTRY_TYPES).select(*COUNTRY_TYPES)
+    return read_workbooks(spark, workbooks, sheet, COUNTRY_TYPES).select(*COUNTRY_TYPES)
 
 
-def industry_accounts_from_workbooks(spark: SparkSession, paths: str | list[str],
+def industry_accounts_from_workbooks(spark: SparkSession, workbooks: Workbooks,
                                      sheet: str = INDUSTRY_SHEET,
                                      years=tuple(range(2000, 2015))) -> DataFrame:
     """The raw socio-economic accounts, wide by year; year headers become ``y2000`` ...."""
@@ -174,13 +177,13 @@ def industry_accounts_from_workbooks(spark: SparkSession, paths: str | list[str]
              "code": "string", **{str(y): "double" for y in years}}
     renames = {str(y): f"y{y}" for y in years}
     out = [renames.get(c, c) for c in types]
-    return read_workbooks(spark, paths, sheet, types, renames=renames).select(*out)
+    return read_workbooks(spark, workbooks, sheet, types, renames=renames).select(*out)
 
 
-def industry_names_from_workbooks(spark: SparkSession, paths: str | list[str],
+def industry_names_from_workbooks(spark: SparkSession, workbooks: Workbooks,
                                   sheet: str = NAMES_SHEET,
                                   skip_rows: int = NAMES_SKIP_ROWS) -> DataFrame:
     """``Acronym, Name`` from the notes sheet: leading rows skipped, first two columns kept."""
     types = {"Acronym": "string", "Name": "string"}
-    rows = read_workbooks(spark, paths, sheet, types, skip_rows=skip_rows, first_n_cols=2)
+    rows = read_workbooks(spark, workbooks, sheet, types, skip_rows=skip_rows, first_n_cols=2)
     return rows.where(F.col("Acronym").isNotNull()).select("Acronym", "Name")

@@ -10,13 +10,14 @@ rows of the keys it changed, and a key that stops qualifying (such as a revision
 complete-case rule) gets an entry marking it absent. Nothing is ever overwritten or deleted. A
 micro-batch that is re-run after a failure appends identical copies, which collapse when the
 log is read. :func:`read_current` turns the log into the current keyed table with one partial
-aggregate; its cost follows the number of changes, not the number of micro-batches.
+aggregate; :func:`compact` stores that table, so that later reads start from it.
 
 For batch use, :func:`merge_load` applies one load to a table of current accounts.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from profitlens.plans.country_panel import (
     qualifies,
     raw_country_accounts,
 )
+from profitlens.sources.tables import write_table
 
 BATCH = "_batch"
 PRESENT = "_present"
@@ -50,13 +52,56 @@ def merge_load(current: DataFrame, load: DataFrame) -> DataFrame:
     return latest_per_key(rows, KEYS, "loaded_at")
 
 
+def _tables(log: str) -> str:
+    return f"{log.rstrip('/')}_tables"
+
+
+def _newest_table(spark: SparkSession, log: str) -> tuple[str, int] | None:
+    """The folder of the newest complete table of ``log``, and the last micro-batch it holds."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_tables(log))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    done = [n for n in names if files.exists(
+        spark._jvm.org.apache.hadoop.fs.Path(f"{_tables(log)}/{n}/_SUCCESS"))]
+    return (f"{_tables(log)}/{max(done)}", int(max(done).split("-")[0])) if done else None
+
+
+def _entries(spark: SparkSession, log: str, columns: list[str]) -> DataFrame:
+    """The newest table's rows and the changes after it, as entries of the log."""
+    changes = spark.read.parquet(log).select(*columns, PRESENT, BATCH)
+    newest = _newest_table(spark, log)
+    if newest is None:
+        return changes
+    path, last = newest
+    table = spark.read.parquet(path).select(*columns, F.lit(True).alias(PRESENT),
+                                            F.lit(last).cast("long").alias(BATCH))
+    return table.union(changes.where(F.col(BATCH) > last))
+
+
 def read_current(spark: SparkSession, log: str, columns: list[str]) -> DataFrame:
     """The current keyed table held by the change log at ``log``, with ``columns``."""
-    entries = spark.read.parquet(log)
-    latest = latest_per_key(entries.select(*columns, PRESENT, BATCH), KEYS, BATCH)
+    latest = latest_per_key(_entries(spark, log, columns), KEYS, BATCH)
     return latest.where(F.col(PRESENT)).select(*columns)
 
 
+def compact(spark: SparkSession, log: str, columns: list[str]) -> str:
+    """Store the current keyed table, one row per key, and return its folder.
+
+    From then on, readers take that table and only the changes after it. Each table goes to a new
+    folder and counts once it is complete: until then, and if the job stops halfway, readers keep
+    using the one before. Older tables and log entries stay; they may be removed when no reader
+    uses them any more.
+    """
+    entries = _entries(spark, log, columns)
+    last = spark.read.parquet(log).agg(F.max(BATCH)).first()[0]
+    latest = latest_per_key(entries.where(F.col(BATCH) <= last), KEYS, BATCH)
+    path = f"{_tables(log)}/{last:020d}-{uuid.uuid4().hex}"
+    write_table(latest.where(F.col(PRESENT)).select(*columns), path)
+    return path
+
+
 def _start(latest: DataFrame, log: str, checkpoint: str,
            shape: Callable[[DataFrame], DataFrame], available_now: bool,
            processing_time: str | None) -> StreamingQuery:

@@ -10,6 +10,7 @@ from profitlens.plans.country_panel import PANEL_COLUMNS, RAW_COLUMNS
 from profitlens.sources import lookups
 from profitlens.streaming.accounts import (
     account_stream,
+    compact,
     read_current,
     start_account_upserts,
     start_country_panel,
@@ -75,3 +76,31 @@ def test_revisions_late_rows_and_restart(spark, tmp_path):
         assert set(got) == {("A", 1999), ("A", 2000), ("A", 2001)}
         assert got[("A", 2000)]["capital"] == 120.0 and got[("A", 2000)]["xr"] == 2.0
     assert read_current(spark, table, RAW_COLUMNS).columns == RAW_COLUMNS
+
+
+def test_compaction_keeps_one_row_per_key_and_survives_a_stop(spark, tmp_path):
+    log = str(tmp_path / "log")
+    columns = ["countrycode", "year", "pop"]
+
+    def change(batch, *rows):
+        spark.createDataFrame([(*r, batch) for r in rows],
+                              "countrycode string, year int, pop double, _present boolean, _batch long"
+                              ).write.mode("append").partitionBy("_batch").parquet(log)
+
+    def current():
+        return sorted(map(tuple, read_current(spark, log, columns).collect()))
+
+    change(0, ("A", 2000, 1.0, True), ("B", 2000, 2.0, True), ("C", 2000, 3.0, True))
+    change(1, ("A", 2000, 1.5, True), ("B", 2000, 2.0, False))
+    want = [("A", 2000, 1.5), ("C", 2000, 3.0)]
+    assert current() == want
+    stored = spark.read.parquet(compact(spark, log, columns))
+    assert sorted(map(tuple, stored.collect())) == want and current() == want
+    change(1, ("A", 2000, 1.5, True))  # a micro-batch that is run again
+    change(2, ("B", 2000, 9.0, True), ("C", 2000, 3.0, False))
+    want = [("A", 2000, 1.5), ("B", 2000, 9.0)]
+    assert current() == want
+    # A compaction that stopped halfway leaves a folder without its mark of success.
+    (tmp_path / "log_tables" / f"{2:020d}-half").mkdir()
+    assert current() == want
+    assert spark.read.parquet(compact(spark, log, columns)).count() == 2 and current() == want
