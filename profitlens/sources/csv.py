@@ -69,7 +69,10 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if group_by:
         rows, parts = rows.withColumn(GROUP, group_digest(F.col(group_by))), [*parts, GROUP]
     if parts:
-        rows = rows.repartition(*[F.col(c) for c in parts])
+        # With a given number of partitions, small series aren't merged into one writing task: the
+        # time goes into opening files, one per group.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(tasks, *[F.col(c) for c in parts])
     writer = rows.write.mode("errorifexists").options(**CSV_OPTIONS)
     if parts:
         writer = writer.partitionBy(*parts)
