@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 
 from profitlens.llm.components import connected_components
 
-ORDERS = 6
+ORDERS = 10
 #: Vectors to either side that a vector is first compared with, in each order.
-BESIDE = 5
+BESIDE = 3
 #: Length of the neighbour lists, and members of a neighbourhood that are joined with one another.
 NEIGHBOURS, MEMBERS = 8, 16
 ROUNDS = 6
@@ -162,7 +162,7 @@ def _descend(nodes: DataFrame, threshold: float) -> DataFrame:
         better = _neighbours_of_neighbours(lists, nodes, threshold)
         lists = _best(_flat(lists).union(better), NEIGHBOURS).checkpoint()
         reached = _flat(lists).agg(F.sum("cosine")).first()[0] or 0.0
-        if reached <= total + 0.002 * abs(total):
+        if reached <= total + 0.01 * abs(total):
             break
         total = reached
     return pairs.where(near).union(_flat(lists).where(near)).select(
