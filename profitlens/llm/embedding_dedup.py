@@ -67,8 +67,8 @@ def _prepare(vectors: DataFrame, key: str, vector: str, label: str, seed: int) -
                     planes[len(x)] = np.random.default_rng(seed).standard_normal((ORDERS * 62, len(x)))
                 bits = (planes[len(x)] @ x > 0).reshape(ORDERS, 62)
                 group = f"{len(x)}:{label_}"
-                rows.append((key_, group, hashlib.blake2b(group.encode() + x.tobytes(), digest_size=16).digest(),
-                             x.tobytes(), np.round(x * 127).astype(np.int8).tobytes(),
+                digest = hashlib.blake2b(group.encode() + x.tobytes(), digest_size=16).digest()
+                rows.append((key_, group, digest, x.tobytes(), np.round(x * 127).astype(np.int8).tobytes(),
                              (bits @ (1 << np.arange(61, -1, -1))).tolist()))
             columns = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
@@ -193,8 +193,11 @@ def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def audited_recall(grouped: DataFrame, threshold: float, sample: int = AUDITED) -> float:
     """The share of true links that lie within one component, averaged over a sample of linked
     vectors. Each of the ``sample`` vectors is compared with all others of its group."""
-    asked = grouped.select("group", "unit", "component").orderBy(F.xxhash64("node", F.lit("audit"))).limit(sample).collect()
-    asked = {g: [(i, r) for i, r in enumerate(asked) if r["group"] == g] for g in {r["group"] for r in asked}}
+    chosen = grouped.select("group", "unit", "component").orderBy(
+        F.xxhash64("node", F.lit("audit"))).limit(sample).collect()
+    asked: dict[str, list] = {}
+    for i, row in enumerate(chosen):
+        asked.setdefault(row["group"], []).append((i, row))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,7 +234,8 @@ def _link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
         F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"))
     paired = members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     # Small components share a task; each pair of blocks of a large one has its own.
-    bucket = F.when(F.col("blocks") > 1, F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
+    pair = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+    bucket = F.when(F.col("blocks") > 1, pair)
     paired = paired.withColumn("bucket", F.coalesce(bucket, F.pmod("component", F.lit(64)))).select(
         "bucket", "component", "node", "weight", "unit", "own", "other")
 
@@ -246,7 +250,8 @@ def _link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
             for low in range(0, len(at), BLOCK):
                 rows = at[low: low + BLOCK]
                 near = values[low: low + BLOCK] @ values.T >= threshold
-                near &= (own[at][None, :] == other[rows][:, None]) & (node[at][None, :] != node[rows][:, None])
+                near &= own[at][None, :] == other[rows][:, None]
+                near &= node[at][None, :] != node[rows][:, None]
                 links[rows] = near @ weight[at]
         return pa.table({"node": node, "links": links})
 

@@ -63,8 +63,8 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, key: str = "doc_id",
     marked = docs.where(F.col(text).rlike(MARKS)).select(F.col(key).alias("k"), F.col(text).alias("t"))
     # A text of one line is a whole text, not a line as well.
     lines = F.split("t", "\n")
-    units = marked.select("k", F.posexplode(F.concat(
-        F.array("t"), F.when(F.size(lines) > 1, lines).otherwise(F.array().cast("array<string>")))).alias("line", "unit"))
+    lines = F.when(F.size(lines) > 1, lines).otherwise(F.array().cast("array<string>"))
+    units = marked.select("k", F.posexplode(F.concat(F.array("t"), lines)).alias("line", "unit"))
     digests = units.where(F.col("unit").rlike(MARKS)).select(
         "k", "line", F.sha2(canonical(F.col("unit")), 256).alias("digest"))
     return digests.join(F.broadcast(licenses), "digest").select(F.col("k").alias(key), "license", "line")

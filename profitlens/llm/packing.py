@@ -112,7 +112,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length",
     """
     columns = pieces.columns
     # Finding the ranges reads the pieces once more than sorting them does.
-    ranged = (pieces.checkpoint().repartitionByRange(length, *order).sortWithinPartitions(length, *order)
+    ranged = (pieces.checkpoint().repartitionByRange(length, *order)
+              .sortWithinPartitions(length, *order)
               .withColumn("row_number_", F.monotonically_increasing_id()).checkpoint())
     parts = ranged.groupBy(F.shiftright("row_number_", _ROW_BITS).alias("part"), F.col(length).alias("n")).agg(
         F.count("*").alias("count"), F.min("row_number_").alias("first")).orderBy("n", "part").collect()

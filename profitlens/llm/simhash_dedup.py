@@ -77,7 +77,8 @@ class _Groups:
     def refresh(self) -> None:
         """Find where each run of positions of one group ends."""
         breaks = np.flatnonzero(np.diff(self.of)) + 1
-        self.run_end = np.append(breaks, len(self.of))[np.searchsorted(breaks, np.arange(len(self.of)), "right")]
+        run = np.searchsorted(breaks, np.arange(len(self.of)), "right")
+        self.run_end = np.append(breaks, len(self.of))[run]
 
     def link(self, i: np.ndarray, j: np.ndarray) -> None:
         while len(i):
@@ -167,8 +168,8 @@ def near_fingerprints(classes: DataFrame, distance: int) -> DataFrame:
         tries.append(
             classes.select("node", bit_order.alias("value"))
             .select("node", "value", prefix.alias("own"), other.alias("mask"))
-            .select(F.lit(most).alias("most"), F.least("own", F.col("own").bitwiseXOR(F.col("mask"))).alias("low"),
-                    "mask", "node", "value"))
+            .select(F.lit(most).alias("most"), "mask", "node", "value",
+                    F.least("own", F.col("own").bitwiseXOR(F.col("mask"))).alias("low")))
     both = tries[0] if len(tries) == 1 else tries[0].union(tries[1])
 
     def join(part: pa.Table) -> pa.Table:

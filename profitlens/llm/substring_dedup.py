@@ -12,8 +12,8 @@ compared one by one. What factors and matching windows cover is removed. The res
 comparing all windows, for about a twentieth of the rows.
 
 Documents are judged on the input, not on what is left of it. Null and empty texts have no words;
-a null text stays null. Texts under ``window`` words are kept whole. Rows that repeat a key count as one document
-and get the same spans. Keys must be integers.
+a null text stays null. Texts under ``window`` words are kept whole. Rows that repeat a key count as
+one document and get the same spans. Keys must be integers.
 """
 
 from __future__ import annotations

@@ -133,8 +133,8 @@ def learn_terms(sample: DataFrame, text: str = "text", base: tuple[str, ...] = A
     texts as in others. A beginning is lengthened while nine tenths of its toxic texts share the
     next letter, so a term is a whole word where only that word counts. Of the candidates, the one
     found in most toxic texts without a term yet is taken, again and again, until none adds
-    ``least_texts`` texts and ``least_share`` of all. Words that merely come along, as in copies of one toxic
-    text, thus stay out.
+    ``least_texts`` texts and ``least_share`` of all. Words that merely come along, as in copies of
+    one toxic text, thus stay out.
     """
 
     def count(batches):
