@@ -9,7 +9,8 @@ in double precision.
 A list is saturated when all its entries are near-duplicates: there may be more. Its vector is then
 compared with everything it is connected to, in blocks, which enlarges the list as far as needed and
 gives exact numbers of links. An audit compares a sample of vectors with all others; while too many
-of their true links are missing from the groups found, the search runs again from other orders.
+of their true links are missing from the groups found, or the sample holds too few linked vectors to
+tell, the search runs again from other orders and adds what it finds.
 
 Vectors are only compared if their labels are equal. A vector that is null or zero, has a null or
 non-finite component, or has no label links with nothing. Equal vectors are searched for as one.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +41,8 @@ ROUNDS = 6
 ROUNDING = 0.03
 BLOCK = 1024
 AUDITED = 1000
+#: Linked vectors that an audit must have seen to count, unless it saw all vectors.
+EVIDENCE = 200
 
 
 def _matrix(column: pa.Array, kind: type) -> np.ndarray:
@@ -190,11 +194,13 @@ def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "node"))
 
 
-def audited_recall(grouped: DataFrame, threshold: float, sample: int = AUDITED) -> float:
+def audited_recall(grouped: DataFrame, threshold: float, sample: int = AUDITED) -> tuple[float, bool]:
     """The share of true links that lie within one component, averaged over a sample of linked
-    vectors. Each of the ``sample`` vectors is compared with all others of its group."""
+    vectors, and whether these are enough to tell. Each of the ``sample`` vectors is compared with
+    all others of its group."""
     chosen = grouped.select("group", "unit", "component").orderBy(
-        F.xxhash64("node", F.lit("audit"))).limit(sample).collect()
+        F.xxhash64("node", F.lit("audit"))).limit(sample + 1).collect()
+    whole, chosen = len(chosen) <= sample, chosen[:sample]
     asked: dict[str, list] = {}
     for i, row in enumerate(chosen):
         asked.setdefault(row["group"], []).append((i, row))
@@ -219,7 +225,9 @@ def audited_recall(grouped: DataFrame, threshold: float, sample: int = AUDITED)
         run, "asked long, links long, found long").groupBy("asked").agg(
         F.sum("links").alias("links"), F.sum("found").alias("found")).where("links > 1")
     # Every vector finds itself, which doesn't count.
-    return counts.agg(F.coalesce(F.avg((F.col("found") - 1) / (F.col("links") - 1)), F.lit(1.0))).first()[0]
+    recall, linked = counts.agg(F.coalesce(F.avg((F.col("found") - 1) / (F.col("links") - 1)), F.lit(1.0)),
+                                F.count("*")).first()
+    return recall, whole or linked >= EVIDENCE
 
 
 def _link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
@@ -266,9 +274,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float, key: str = "vec
 
     ``n_links`` counts the other vectors with a cosine of ``threshold`` or more; ``component_id``
     is the smallest key reachable over such links. The search runs until the audit finds ``recall``
-    of the links, ``attempts`` times at most. Keys must be integers.
+    of the links, ``attempts`` times at most. A warning tells if links are probably missing after
+    the last attempt. Keys must be integers.
     """
-    links = None
+    links, known = None, 0
     for seed in range(attempts):
         usable = _prepare(vectors, key, vector, label, seed).checkpoint()
         nodes = usable.groupBy("digest").agg(
@@ -276,10 +285,19 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float, key: str = "vec
             F.first("unit").alias("unit"), F.first("rounded").alias("rounded"),
             F.first("places").alias("places")).checkpoint()
         found = _checked(_descend(nodes, threshold), nodes, threshold)
-        links = (found if links is None else links.union(found)).checkpoint()
+        links = (found if links is None else links.union(found).distinct()).checkpoint()
         grouped = _grouped(nodes, links).checkpoint()
-        if audited_recall(grouped, threshold) >= recall:
+        share, enough = audited_recall(grouped, threshold)
+        if enough and share >= recall:
             break
+        before, known = known, links.count()
+    else:
+        # Where links are too rare for the audit, what the last attempt added shows if more are left.
+        if not enough:
+            share = min(share, before / known if known else 1.0)
+        if share < recall:
+            warnings.warn(f"Only about {share:.1%} of the links between near-duplicates were found in "
+                          f"{attempts} attempts", stacklevel=2)
     counted = grouped.join(_link_counts(grouped, threshold), "node", "left").select(
         "digest", "component", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"))
     found = usable.select("key", "digest").join(counted, "digest").select(

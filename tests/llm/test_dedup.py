@@ -6,8 +6,11 @@ import math
 import random
 
 import numpy as np
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from profitlens.llm import embedding_dedup
 from profitlens.llm.components import connected_components
 from profitlens.llm.embedding_dedup import near_duplicate_vectors
 from profitlens.llm.simhash_dedup import join_subtries, near_duplicates
@@ -141,3 +144,27 @@ def test_vectors_equal_comparing_all_pairs(spark):
     for k in keys:
         assert (found[k].n_links, found[k].component_id) == (sum(linked(k, j) for j in keys), want[k])
     assert not near_duplicate_vectors(spark.createDataFrame([], schema), 0.93).collect()
+
+
+def test_search_goes_on_while_the_audit_sees_too_few_links(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((600, 32))
+    x[300:330] = x[:30] + 0.2 * rng.standard_normal((30, 32))
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)],
+                                    "vec_id long, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    near = x @ x.T >= 0.93
+    # A search that finds few pairs at a time, and an audit that sees hardly any linked vector.
+    for name, value in {"ORDERS": 1, "BESIDE": 1, "ROUNDS": 0}.items():
+        monkeypatch.setattr(embedding_dedup, name, value)
+    audit = embedding_dedup.audited_recall
+    monkeypatch.setattr(embedding_dedup, "audited_recall", lambda g, t: audit(g, t, sample=5))
+
+    def found(attempts):
+        result = near_duplicate_vectors(vectors, 0.93, attempts=attempts)
+        return result.agg(F.sum("n_links")).first()[0]
+
+    with pytest.warns(UserWarning, match="of the links"):
+        once = found(1)
+    with pytest.warns(UserWarning, match="of the links"):
+        assert once < found(4) <= near.sum() - len(x)
