@@ -8,7 +8,9 @@ in double precision.
 
 A list is saturated when all its entries are near-duplicates: there may be more. Its vector is then
 compared with everything it is connected to, in blocks, which enlarges the list as far as needed and
-gives exact numbers of links. An audit compares a sample of vectors with all others; while too many
+gives exact numbers of links. As such lists have no room for links to other groups, the vectors of
+larger groups then search once more, with lists that admit only vectors of other groups, until no new
+link joins two of them. An audit compares a sample of vectors with all others; while too many
 of their true links are missing from the groups found, or the sample holds too few linked vectors to
 tell, the search runs again from other orders and adds what it finds.
 
@@ -22,7 +24,7 @@ from __future__ import annotations
 import hashlib
 import math
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,8 @@ ROUNDS = 6
 #: What rounding to bytes can take from a cosine.
 ROUNDING = 0.03
 BLOCK = 1024
+#: Members of a group that share what they found in other groups.
+SHARING = 32
 AUDITED = 1000
 #: Linked vectors that an audit must have seen to count, unless it saw all vectors.
 EVIDENCE = 200
@@ -84,29 +88,48 @@ def _prepare(vectors: DataFrame, key: str, vector: str, label: str, seed: int) -
         run, "key long, group string, digest binary, unit binary, rounded binary, places array<long>")
 
 
-def _first_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of vectors near each other in one of the orders, with their cosine."""
-    placed = (nodes.select("node", "group", "rounded", F.posexplode("places").alias("order", "place"))
+def _beside(component: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places up to ``BESIDE`` apart."""
+    at = np.arange(len(component))
+    for step in range(1, min(BESIDE + 1, len(at))):
+        yield at[:-step], at[step:]
+
+
+def _next_component(component: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every place with the nearest ones, before and after it, that another component has."""
+    at = np.arange(len(component))
+    starts = np.flatnonzero(np.diff(component, prepend=component[0] - 1))
+    run = np.searchsorted(starts, at, "right") - 1
+    later, earlier = run > 0, run < len(starts) - 1
+    yield starts[run[later]] - 1, at[later]
+    yield at[earlier], starts[run[earlier] + 1]
+
+
+def _first_pairs(nodes: DataFrame, partners: Callable[[np.ndarray], Iterator[tuple]]) -> DataFrame:
+    """Pairs ``a``, ``b`` of vectors near each other in one of the orders, with their cosine.
+    ``partners`` tells from the components in an order which places to compare."""
+    placed = (nodes.select("node", "group", "rounded", "component", F.posexplode("places").alias("order", "place"))
               .repartitionByRange("order", "group", "place", "node")
               .sortWithinPartitions("order", "group", "place", "node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes_, order = batch.column(0).to_numpy(), batch.column(3).to_numpy()
+            component = batch.column(4).to_numpy()
             codes = batch.column(1).dictionary_encode().indices.to_numpy()
             values = batch.column(2).to_pylist()
             for low in range(0, batch.num_rows, 1 << 14):
                 for code in np.unique(codes[low: low + (1 << 14)]):
                     at = low + np.flatnonzero(codes[low: low + (1 << 14)] == code)
                     x = np.array([np.frombuffer(values[i], np.int8) for i in at], np.float32) / 127
-                    for step in range(1, min(BESIDE + 1, len(at))):
-                        same = order[at[step:]] == order[at[:-step]]
-                        cosine = np.einsum("ij,ij->i", x[step:], x[:-step])
+                    for i, j in partners(component[at]):
+                        same = order[at[i]] == order[at[j]]
+                        i, j = i[same], j[same]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(nodes_[at[:-step][same]]), pa.array(nodes_[at[step:][same]]),
-                             pa.array(cosine[same])], ["a", "b", "cosine"])
+                            [pa.array(nodes_[at[i]]), pa.array(nodes_[at[j]]),
+                             pa.array(np.einsum("ij,ij->i", x[i], x[j]))], ["a", "b", "cosine"])
 
-    return placed.select("node", "group", "rounded", "order").mapInArrow(
+    return placed.select("node", "group", "rounded", "order", "component").mapInArrow(
         run, "a long, b long, cosine float")
 
 
@@ -126,26 +149,33 @@ def _turned(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")
 
 
-def _neighbours_of_neighbours(lists: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that would improve the list of ``a``, found in the neighbourhoods both belong to."""
+def _neighbourhoods(lists: DataFrame) -> DataFrame:
+    """The members ``a`` of the neighbourhood of every ``centre``."""
     pairs = _flat(lists)
-    around = _flat(_best(pairs.union(_turned(pairs)), MEMBERS)).select(F.col("a").alias("centre"),
-                                                                       F.col("b").alias("a"))
+    return _flat(_best(pairs.union(_turned(pairs)), MEMBERS)).select(F.col("a").alias("centre"),
+                                                                     F.col("b").alias("a"))
+
+
+def _better(around: DataFrame, lists: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different components that would improve the list of ``a``, among those that share a
+    ``centre`` in ``around``."""
     worst = F.when(F.size("near") < NEIGHBOURS, -1.0).otherwise(F.element_at("near", -1)["cosine"])
     # A list of near-duplicates only is saturated; the comparison in blocks completes it.
     bars = lists.select("a", F.when(worst >= threshold + ROUNDING, 2.0).otherwise(worst).alias("bar"))
-    known = nodes.select(F.col("node").alias("a"), "rounded").join(bars, "a")
+    known = nodes.select(F.col("node").alias("a"), "rounded", "component").join(bars, "a", "left")
     gathered = around.join(known, "a").groupBy("centre").agg(
         F.collect_list("a").alias("a"), F.collect_list("rounded").alias("x"),
-        F.collect_list("bar").alias("bar")).where(F.size("a") > 1)
+        F.collect_list(F.coalesce("bar", F.lit(-1.0))).alias("bar"),
+        F.collect_list("component").alias("component")).where(F.size("a") > 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple] = []
-            for ids, values, bars_ in zip(*(c.to_pylist() for c in batch.columns)):
+            for ids, values, bars_, components in zip(*(c.to_pylist() for c in batch.columns)):
                 x = np.frombuffer(b"".join(values), np.int8).reshape(len(ids), -1).astype(np.float32) / 127
                 cosine = x @ x.T
-                np.fill_diagonal(cosine, -2)
+                components = np.array(components)
+                cosine[components[:, None] == components] = -2
                 i, j = np.nonzero(cosine > np.array(bars_)[:, None])
                 ids = np.array(ids)
                 found.append((ids[i], ids[j], cosine[i, j]))
@@ -153,17 +183,43 @@ def _neighbours_of_neighbours(lists: DataFrame, nodes: DataFrame, threshold: flo
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "cosine"])
 
-    return gathered.select("a", "x", "bar").mapInArrow(run, "a long, b long, cosine float")
+    return gathered.select("a", "x", "bar", "component").mapInArrow(run, "a long, b long, cosine float")
 
 
 def _descend(nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs of vectors that seem to be linked, ``a`` and ``b``."""
+    nodes = nodes.withColumn("component", F.col("node"))
+    return _improved(_first_pairs(nodes, _beside), nodes, threshold, lambda lists, _: _neighbourhoods(lists))
+
+
+def _between(grouped: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Pairs of vectors that seem to link two components, ``a`` and ``b``.
+
+    Only components with more vectors than a list has places can have lost such links.
+    """
+    sizes = grouped.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > NEIGHBOURS)
+    nodes = grouped.join(sizes, "component").checkpoint()
+
+    def shared(lists: DataFrame, number: int) -> DataFrame:
+        """Random parts of the components, each with all that its members have in their lists."""
+        part = F.pmod(F.xxhash64("node", F.lit(seed), F.lit(number)), F.ceil(F.col("size") / SHARING))
+        parts = nodes.select(F.xxhash64("component", part).alias("centre"), F.col("node").alias("a"))
+        partners = _flat(lists).join(parts, "a").select("centre", F.col("b").alias("a")).distinct()
+        return parts.union(partners)
+
+    return _improved(_first_pairs(nodes, _next_component), nodes, threshold, shared)
+
+
+def _improved(pairs: DataFrame, nodes: DataFrame, threshold: float,
+              around: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Pairs that seem to be linked, from lists that begin with ``pairs`` and get better by joining
+    the vectors that ``around`` brings together in each round."""
     near = F.col("cosine") >= threshold - ROUNDING
-    pairs = _first_pairs(nodes).checkpoint()
+    pairs = pairs.checkpoint()
     lists = _best(pairs.union(_turned(pairs)), NEIGHBOURS).checkpoint()
     total = -math.inf
-    for _ in range(ROUNDS):
-        better = _neighbours_of_neighbours(lists, nodes, threshold)
+    for number in range(0 if lists.isEmpty() else ROUNDS):
+        better = _better(around(lists, number), lists, nodes, threshold)
         lists = _best(_flat(lists).union(better), NEIGHBOURS).checkpoint()
         reached = _flat(lists).agg(F.sum("cosine")).first()[0] or 0.0
         if reached <= total + 0.01 * abs(total):
@@ -194,6 +250,17 @@ def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "node"))
 
 
+def _joined(grouped: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """``grouped`` with the components joined between which a further search finds links."""
+    nodes, seed = grouped.drop("component"), 0
+    while True:
+        found = _checked(_between(grouped, threshold, seed), nodes, threshold).checkpoint()
+        if found.isEmpty():
+            return grouped
+        links, seed = links.union(found).checkpoint(), seed + 1
+        grouped = _grouped(nodes, links).checkpoint()
+
+
 def audited_recall(grouped: DataFrame, threshold: float, sample: int = AUDITED) -> tuple[float, bool]:
     """The share of true links that lie within one component, averaged over a sample of linked
     vectors, and whether these are enough to tell. Each of the ``sample`` vectors is compared with
@@ -298,6 +365,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float, key: str = "vec
         if share < recall:
             warnings.warn(f"Only about {share:.1%} of the links between near-duplicates were found in "
                           f"{attempts} attempts", stacklevel=2)
+    grouped = _joined(grouped, links, threshold)
     counted = grouped.join(_link_counts(grouped, threshold), "node", "left").select(
         "digest", "component", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"))
     found = usable.select("key", "digest").join(counted, "digest").select(

@@ -168,3 +168,18 @@ def test_search_goes_on_while_the_audit_sees_too_few_links(spark, monkeypatch):
         once = found(1)
     with pytest.warns(UserWarning, match="of the links"):
         assert once < found(4) <= near.sum() - len(x)
+
+
+def test_few_links_join_two_dense_groups(spark):
+    rng = np.random.default_rng(6)
+    centres = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+    centres[1] = 0.905 * centres[0] + math.sqrt(1 - 0.905**2) * centres[1]
+    x = np.repeat(centres, 700, axis=0) + 0.0165 * rng.standard_normal((1400, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    near = x @ x.T >= 0.93
+    assert near[:700, :700].all() and near[700:, 700:].all() and 0 < near[:700, 700:].sum() < 100
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)],
+                                    "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_vectors(vectors, 0.93).collect()
+    assert {r.component_id for r in found} == {0}
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
