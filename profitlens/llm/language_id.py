@@ -180,5 +180,13 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, key: str = "doc
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
-    """The documents, with all their columns, whose language isn't ``und``."""
-    return filter_texts(docs, text, lambda: lambda texts: filters.decide(texts)[0] >= 0)
+    """The documents, with all their columns, that are written in a language: null texts and those
+    without letters go. If no language was learnt, all others stay."""
+
+    def written(texts: Texts) -> np.ndarray:
+        if filters.languages:
+            return filters.decide(texts)[0] >= 0
+        codes, bounds = letters(texts)
+        return totals(codes > 0, bounds) > 0
+
+    return filter_texts(docs, text, lambda: written)

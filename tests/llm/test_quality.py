@@ -134,3 +134,10 @@ def test_toxicity_learns_terms_and_spares_quotations(spark):
 def test_licenses(spark, text, want):
     found = scan_licenses(table(spark, [text]), known_licenses(spark)).collect()
     assert [(r.license, r.line) for r in found] == want
+
+
+def test_written_texts_stay_if_no_language_was_learnt(spark):
+    docs = table(spark, ["some clean text", None, "", "12 + 3", "b"])
+    filters = learn_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert not filters.languages
+    assert [r.text for r in with_language(docs, filters).collect()] == ["some clean text", "b"]
