@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm.license_texts import NAMES, TEXTS
+from profitlens.llm.license_texts import DIGESTS, GNU, NAMES, TEXTS
 
 #: Patterns in lower-case text of letters, digits and single spaces, and what replaces them.
 EQUIVALENT = (
@@ -46,11 +46,13 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``digest`` of every known text and notice, a few dozen rows."""
+    """``license`` and ``digest`` of every known text and notice, under a hundred rows."""
     notices = [(i, f"Licensed under the {name}") for i, names in NAMES for name in names]
-    tags = [(i, f"SPDX-License-Identifier: {i}") for i, _ in NAMES]
+    identifiers = {i for i, _ in (*NAMES, *DIGESTS)} | {i + end for i in GNU for end in ("", "-only", "-or-later")}
+    tags = [(i, f"SPDX-License-Identifier: {i}") for i in sorted(identifiers)]
     rows = spark.createDataFrame([*TEXTS, *notices, *tags], "license string, text string")
-    return rows.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+    digests = rows.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest"))
+    return digests.union(spark.createDataFrame(DIGESTS, "license string, digest string")).distinct()
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame, key: str = "doc_id",

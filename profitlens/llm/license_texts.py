@@ -89,3 +89,31 @@ NAMES = (
     ("CC-BY-NC-4.0", ("CC BY-NC 4.0",
                       "Creative Commons Attribution-NonCommercial 4.0 International License")),
 )
+
+#: SPDX identifier and SHA-256 digest of the canonical form of whole licences too long to keep here. Those
+#: with an appendix on how to apply them stand here with and without it.
+DIGESTS = (
+    ("Apache-2.0", "2c4dca819b5adaa43080d73514d675977c5a521a74fcb45f4b046a92e1078693"),
+    ("Apache-2.0", "9c37972abdd35aa0ad8915fcd1c9f9a9bdbd5a405af4899b71b69d09a5f2c680"),
+    ("Artistic-1.0-Perl", "cc2cd6cccfacd5fb622fb0e9b9a373fa9dcb86a8c152213a2b856dfbe24fe304"),
+    ("CC-BY-SA-4.0", "e61bcea45512ea60dc31a2d3e84bc597be1e06b823428f8293ab65c2e47421c5"),
+    ("CC0-1.0", "891968ade68c0a40cc2b1974e64ce18e87b058a90c18b0d9449bbd898d172b1d"),
+    ("GFDL-1.2", "c06261382e5d2b8f1357e441c85b8e41cde695047f8794cfbf4435b54d721449"),
+    ("GFDL-1.3", "24e690332559778f4d3a5e392df6a839d92918a0cb6d9c03e3f5fcdd871b97ca"),
+    ("GPL-1.0", "714cb1b4d974d453c093b9dc20bb357ea3bdc52e54ca4499e4156c23e110d029"),
+    ("GPL-1.0", "963b9b23d902faa9dd56dc7957524612c96bb74ac77d9d351e0cc81ee693b725"),
+    ("GPL-2.0", "b39d48e23dfcbf07d9d761455dfc109a59e278861759e4475fdc5772391edd93"),
+    ("GPL-2.0", "fb06b391edad9aca4bfa26b255450ca55c5aff8f3aa2399a90f85f2ae8badffc"),
+    ("GPL-3.0", "c0cc1a36e7a50701b87a88ab108ed832f76da20adc74bd6d3388c4d8e1415282"),
+    ("GPL-3.0", "c96f268950d0f01bedacacd73450dc13fbf7ea6ef427a96992d8d5d300d550b5"),
+    ("LGPL-2.0", "370836a88a5a07845c52942e7811873b217447cd720f7334b88af94e3850c72b"),
+    ("LGPL-2.0", "8f269473417f075ed44a0f91582b25d8a095b0e71ca0f53eb53a02fd0e2af3b9"),
+    ("LGPL-2.1", "23cb750efda1fcc59d4c6bcc5704e08d66f70d342b92b74d7bb3a93c966ced5b"),
+    ("LGPL-2.1", "860139c73829f29bdb8116267a47a893e268d97a67c12e90a2ebf4a993f0488c"),
+    ("LGPL-3.0", "dd538d15d532339d4a394323937d54825be6b2224b8e1985cf9c9e707c966d9c"),
+    ("MPL-1.1", "75d308f782bb12593dd07f132bba17b338910cba329f7cb1971ab3573be34877"),
+    ("MPL-2.0", "9e79a7d513376f6fa1500e4df4f6276c6e7e61c5c3e28dcdb1acee24033acc56"),
+)
+
+#: Families whose identifiers also tell whether later versions may be chosen.
+GNU = ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "GFDL-1.2", "GFDL-1.3")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +137,24 @@ def test_licenses(spark, text, want):
     assert [(r.license, r.line) for r in found] == want
 
 
+@pytest.mark.parametrize("file, name", [("GPL-3", "GPL-3.0"), ("LGPL-2.1", "LGPL-2.1"), ("MPL-2.0", "MPL-2.0"),
+                                        ("Apache-2.0", "Apache-2.0"), ("CC0-1.0", "CC0-1.0")])
+def test_whole_long_licenses(spark, file, name):
+    path = Path("/usr/share/common-licenses") / file
+    if not path.exists():
+        pytest.skip("no licence texts on this machine")
+    text = path.read_text()
+    found = scan_licenses(table(spark, [text.upper(), text[:-40]]), known_licenses(spark))
+    assert [(r.doc_id, r.license) for r in found.where("line = 0").collect()] == [(0, name)]
+
+
+def test_identifiers_with_later_versions(spark):
+    tags = ["GPL-3.0-only", "GPL-2.0-or-later", "AGPL-3.0-or-later", "LGPL-2.1-only"]
+    docs = table(spark, [f"# SPDX-License-Identifier: {tag}\nimport os" for tag in tags])
+    found = scan_licenses(docs, known_licenses(spark)).orderBy("doc_id").collect()
+    assert [(r.license, r.line) for r in found] == [(tag, 1) for tag in tags]
+
+
 def test_written_texts_stay_if_no_language_was_learnt(spark):
     docs = table(spark, ["some clean text", None, "", "12 + 3", "b"])
     filters = learn_languages(docs.withColumn("lang", F.lit(None).cast("string")))
