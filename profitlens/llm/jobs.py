@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from profitlens.llm.bpe import decode_ids, encode_texts
 from profitlens.llm.embedding_dedup import near_duplicate_vectors
 from profitlens.llm.language_id import identify_language, learn_languages
+from profitlens.llm.lexical_search import search_documents
 from profitlens.llm.license_scan import known_licenses, scan_licenses
 from profitlens.llm.packing import pack, token_pieces
 from profitlens.llm.quality_classifier import fit as quadratic_discriminant
@@ -109,3 +110,8 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings, and which vector of each group is kept."""
     found = near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.93)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that have most in common with each benchmark item."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=50)
