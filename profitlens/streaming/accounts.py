@@ -86,17 +86,36 @@ def read_current(spark: SparkSession, log: str, columns: list[str]) -> DataFrame
     return latest.where(F.col(PRESENT)).select(*columns)
 
 
-def compact(spark: SparkSession, log: str, columns: list[str]) -> str:
-    """Store the current keyed table, one row per key, and return its folder.
+def _last_committed(spark: SparkSession, checkpoint: str) -> int:
+    """The number of the last micro-batch that the stream with this checkpoint has finished."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    return max((int(n) for n in names if n.isdigit()), default=-1)
+
+
+def compact(spark: SparkSession, log: str, columns: list[str],
+            checkpoint: str | None = None) -> str | None:
+    """Store the current keyed table, one row per key, and return its folder; None without changes.
 
     From then on, readers take that table and only the changes after it. Each table goes to a new
     folder and counts once it is complete: until then, and if the job stops halfway, readers keep
     using the one before. Older tables and log entries stay; they may be removed when no reader
     uses them any more.
+
+    The stream may go on meanwhile if ``checkpoint`` names its folder: a micro-batch that it hasn't
+    finished, of which some files may be missing yet, is left to the next table.
     """
+    # What has been finished is asked first, so that the files listed next hold all of it.
+    finished = None if checkpoint is None else _last_committed(spark, checkpoint)
     entries = _entries(spark, log, columns)
-    last = spark.read.parquet(log).agg(F.max(BATCH)).first()[0]
-    latest = latest_per_key(entries.where(F.col(BATCH) <= last), KEYS, BATCH)
+    if finished is not None:
+        entries = entries.where(F.col(BATCH) <= finished)
+    # The number comes from the files listed above: a micro-batch that lands now isn't in the table.
+    last = entries.agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return None
+    latest = latest_per_key(entries, KEYS, BATCH)
     path = f"{_tables(log)}/{last:020d}-{uuid.uuid4().hex}"
     write_table(latest.where(F.col(PRESENT)).select(*columns), path)
     return path

@@ -8,6 +8,7 @@ import time
 
 from profitlens.plans.country_panel import PANEL_COLUMNS, RAW_COLUMNS
 from profitlens.sources import lookups
+from profitlens.streaming import accounts
 from profitlens.streaming.accounts import (
     account_stream,
     compact,
@@ -104,3 +105,44 @@ def test_compaction_keeps_one_row_per_key_and_survives_a_stop(spark, tmp_path):
     (tmp_path / "log_tables" / f"{2:020d}-half").mkdir()
     assert current() == want
     assert spark.read.parquet(compact(spark, log, columns)).count() == 2 and current() == want
+
+
+def test_compaction_loses_no_batch_that_lands_meanwhile(spark, tmp_path, monkeypatch):
+    log, checkpoint = str(tmp_path / "log"), tmp_path / "checkpoint"
+    columns = ["countrycode", "year", "pop"]
+
+    def change(batch, code):
+        spark.createDataFrame([(code, 2000, 1.0, True, batch)],
+                              "countrycode string, year int, pop double, _present boolean, _batch long"
+                              ).write.mode("append").partitionBy("_batch").parquet(log)
+
+    def codes():
+        return sorted(r["countrycode"] for r in read_current(spark, log, columns).collect())
+
+    newest_table = accounts._newest_table
+    arriving = iter([(1, "B"), (2, "C"), (3, "D")])
+
+    def while_listing(*args):
+        """A micro-batch lands after the log has been listed."""
+        batch = next(arriving, None)
+        if batch:
+            change(*batch)
+        return newest_table(*args)
+
+    change(0, "A")
+    monkeypatch.setattr(accounts, "_newest_table", while_listing)
+    compact(spark, log, columns)
+    compact(spark, log, columns)
+    monkeypatch.undo()
+    assert codes() == ["A", "B", "C"]
+
+    # Only the first part of micro-batch 4 is there: it isn't finished, so it stays out of the table.
+    (checkpoint / "commits").mkdir(parents=True)
+    change(4, "E")
+    assert compact(spark, log, columns, str(checkpoint)) is None
+    for batch in range(4):
+        (checkpoint / "commits" / str(batch)).touch()
+    stored = spark.read.parquet(compact(spark, log, columns, str(checkpoint)))
+    assert sorted(r["countrycode"] for r in stored.collect()) == ["A", "B", "C"]
+    change(4, "F")
+    assert codes() == ["A", "B", "C", "E", "F"]
