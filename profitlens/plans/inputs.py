@@ -34,9 +34,9 @@ def country_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, COUNTRY_ACCOUNTS)
 
 
-def country_panel_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The country panel of the tables in ``folder``, as a lazy plan."""
-    return country_panel(
+def country_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, ...]:
+    """What the country panel is built from: accounts, income classes, parities, exchange rates."""
+    return (
         country_accounts(spark, folder),
         income_classes(spark, folder),
         parities(spark, folder),
@@ -44,6 +44,11 @@ def country_panel_of(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def country_panel_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The country panel of the tables in ``folder``, as a lazy plan."""
+    return country_panel(*country_inputs(spark, folder))
+
+
 def industry_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, ...]:
     """What the industry panel is built from: accounts, economy names, parities, exchange rates."""
     return (

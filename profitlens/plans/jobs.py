@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.config import new_output_dir
 from profitlens.operators import catalog
-from profitlens.plans import comparison, decomposition, inputs, quality
+from profitlens.plans import comparison, decomposition, inputs, quality, vintages
 from profitlens.plans import country_rates as cr
 from profitlens.plans import industry_rates as ir
 from profitlens.plans.industry_panel import AMOUNT_VARIABLES, industry_members
@@ -364,3 +364,8 @@ def group_rate_from_industries_by_region(spark: SparkSession, folder: str) -> Da
     """Yearly ratios of sums per geographic region, from the industry panel."""
     return ir.region_rate_from_industries(_amounts(spark, folder),
                                           read_table(spark, folder, INCOME_CLASSES))
+
+
+def global_rate_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """The default world series as it stood after each month of loads."""
+    return vintages.global_rate_vintages(*inputs.country_inputs(spark, folder))
