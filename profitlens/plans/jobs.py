@@ -9,11 +9,13 @@ year.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.config import new_output_dir
 from profitlens.operators import catalog
-from profitlens.plans import comparison, decomposition, inputs, quality, vintages
+from profitlens.plans import comparison, dashboard, decomposition, inputs, quality, vintages
 from profitlens.plans import country_rates as cr
 from profitlens.plans import industry_rates as ir
 from profitlens.plans.industry_panel import AMOUNT_VARIABLES, industry_members
@@ -369,3 +371,10 @@ def group_rate_from_industries_by_region(spark: SparkSession, folder: str) -> Da
 def global_rate_vintages(spark: SparkSession, folder: str) -> DataFrame:
     """The default world series as it stood after each month of loads."""
     return vintages.global_rate_vintages(*inputs.country_inputs(spark, folder))
+
+
+def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series the dashboard shows from 1960 to 2019, under both factors, in one stored table."""
+    return dashboard.store_series(
+        spark, inputs.country_panel_of(spark, folder), inputs.industry_panel_of(spark, folder),
+        new_output_dir(spark, "dashboard"), datetime.date(1960, 1, 2), datetime.date(2019, 1, 2))
