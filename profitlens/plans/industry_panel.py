@@ -122,23 +122,36 @@ def pivot_years(named: DataFrame, years=YEARS, variables: dict[str, str] = VARIA
     return wide.select(*ids, F.inline(per_year))
 
 
-def industry_members(accounts: DataFrame, names: DataFrame, parities: DataFrame,
-                     rates: DataFrame, years=YEARS, excluded=EXCLUDED) -> DataFrame:
-    """The distinct ``country, description`` pairs of the panel, without building it.
+def _panel_pairs(accounts: DataFrame, names: DataFrame, parities: DataFrame, rates: DataFrame,
+                 columns: dict[str, str], years, excluded) -> DataFrame:
+    """Distinct account ``columns`` (by new name) of the panel's economies, with ``country``.
 
-    A pair is in the panel if its economy is named, not excluded, and has both rates in one of
-    ``years``. No yearly amount is read.
+    An economy is in the panel if it is named, not excluded, and has both rates in one of ``years``.
+    No yearly amount is read.
     """
-    pairs = accounts.select(F.col("country").cast("string").alias("countrycode"),
-                            F.col("description").cast("string").alias("description")).distinct()
+    pairs = accounts.select(*[F.col(c).cast("string").alias(name) for name, c in columns.items()]).distinct()
     if excluded:
         pairs = pairs.where(~F.col("countrycode").isin(list(excluded)))
     within = F.col("year").between(min(years), max(years))
     rated = parities.where(within).select("countrycode", "year").join(
         rates.where(within).select("countrycode", "year"), ["countrycode", "year"]
     ).select("countrycode").distinct()
-    return pairs.join(rated, "countrycode", "left_semi").join(
-        economy_names(names), "countrycode").select("country", "description").distinct()
+    return pairs.join(rated, "countrycode", "left_semi").join(economy_names(names), "countrycode")
+
+
+def industry_members(accounts: DataFrame, names: DataFrame, parities: DataFrame,
+                     rates: DataFrame, years=YEARS, excluded=EXCLUDED) -> DataFrame:
+    """The distinct ``country, description`` pairs of the panel, without building it."""
+    columns = {"countrycode": "country", "description": "description"}
+    return _panel_pairs(accounts, names, parities, rates, columns, years, excluded).select(
+        "country", "description").distinct()
+
+
+def industry_economies(accounts: DataFrame, names: DataFrame, parities: DataFrame,
+                       rates: DataFrame, years=YEARS, excluded=EXCLUDED) -> DataFrame:
+    """The distinct ``countrycode, country`` pairs of the panel, without building it."""
+    return _panel_pairs(accounts, names, parities, rates, {"countrycode": "country"}, years,
+                        excluded).select("countrycode", "country")
 
 
 def industry_panel(accounts: DataFrame, names: DataFrame, parities: DataFrame,

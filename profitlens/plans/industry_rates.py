@@ -6,13 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.functions.columns import all_present, ratio, strict_sum
+from profitlens.operators.dispersion import dispersion
 from profitlens.operators.measures import convert_currency, rate_series, year_range
 from profitlens.plans.industry_panel import PANEL_COLUMNS
+from profitlens.plans.plain_sql import INDUSTRY_PANEL_CTE
 
 DEFAULT_START = 1960
 INDUSTRY_START = 2000
 SERIES_COLUMNS = ["year", "rop", "ps", "ocr", "n_countries"]
 
+# How far the industries' rates lie apart, in plain SQL (DuckDB).
+INDUSTRY_RATE_DISPERSION_SQL = "WITH " + INDUSTRY_PANEL_CTE + """,
+kept AS (SELECT * FROM complete WHERE capital > 0 AND year >= 2000),
+means AS (
+  SELECT countrycode, year, count(*) AS n, sum(capital) AS k, sum(capital * rop) / sum(capital) AS mean_rop,
+    median(rop) AS median_rop
+  FROM kept GROUP BY 1, 2)
+SELECT m.countrycode, m.year, any_value(m.n)::BIGINT AS n_industries, any_value(m.mean_rop) AS mean_rop,
+  sqrt(sum(c.capital / m.k * (c.rop - m.mean_rop) ** 2)) AS sd_rop, any_value(m.median_rop) AS median_rop
+FROM kept c JOIN means m ON m.countrycode = c.countrycode AND m.year = c.year
+GROUP BY 1, 2"""
+
 
 def global_rate_from_industries(panel: DataFrame, factor: str = "ppp",
                                 start: int | None = DEFAULT_START,
@@ -94,3 +108,17 @@ def industry_country_series(panel: DataFrame, start: int | None = INDUSTRY_START
         rows = rows.where(F.col("country") == F.lit(country))
     return rows.select("countrycode", "country", "code", "description", "year",
                        "ocr", "ps", "rop")
+
+
+def industry_rate_dispersion(panel: DataFrame, start: int | None = INDUSTRY_START,
+                             end: int | None = None) -> DataFrame:
+    """Per economy and year, how far the rates of profit of its industries lie apart.
+
+    Over complete rows with capital above zero: the mean weighted by capital, the deviation from it and
+    the median. Rates that equalise would bring the deviation down over the years. Only proportions of
+    capital count, so the currency doesn't matter.
+    """
+    rows = year_range(complete_rows(panel), start, end).where(F.col("capital") > 0)
+    return dispersion(rows, ["countrycode", "year"], "rop", "capital").select(
+        "countrycode", "year", F.col("n").alias("n_industries"), F.col("mean").alias("mean_rop"),
+        F.col("sd").alias("sd_rop"), F.col("median").alias("median_rop"))

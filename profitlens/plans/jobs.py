@@ -15,10 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.config import new_output_dir
 from profitlens.operators import catalog
-from profitlens.plans import comparison, dashboard, decomposition, inputs, quality, vintages
+from profitlens.plans import (
+    comparison,
+    dashboard,
+    decomposition,
+    inputs,
+    names,
+    quality,
+    rate_change,
+    vintages,
+)
 from profitlens.plans import country_rates as cr
 from profitlens.plans import industry_rates as ir
-from profitlens.plans.industry_panel import AMOUNT_VARIABLES, industry_members
+from profitlens.plans.industry_panel import AMOUNT_VARIABLES, industry_economies, industry_members
 from profitlens.plans.profitability import profitability
 from profitlens.sources.csv import export_csv
 from profitlens.sources.tables import (
@@ -378,3 +387,19 @@ def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.store_series(
         spark, inputs.country_panel_of(spark, folder), inputs.industry_panel_of(spark, folder),
         new_output_dir(spark, "dashboard"), datetime.date(1960, 1, 2), datetime.date(2019, 1, 2))
+
+
+def global_rate_change_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country's part in each yearly change of the default world rate of profit."""
+    return rate_change.global_rate_change_by_country(inputs.country_panel_of(spark, folder))
+
+
+def industry_rate_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the rates of profit of each economy's industries lie apart, per year."""
+    return ir.industry_rate_dispersion(inputs.industry_panel_of(spark, folder))
+
+
+def panel_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Economies that the country panel and the industry panel name differently."""
+    return names.name_conflicts(inputs.country_panel_of(spark, folder),
+                                industry_economies(*inputs.industry_inputs(spark, folder)))

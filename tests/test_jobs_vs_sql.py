@@ -11,6 +11,9 @@ import pytest
 
 from profitlens.plans import jobs
 from profitlens.plans import plain_sql as sql
+from profitlens.plans.industry_rates import INDUSTRY_RATE_DISPERSION_SQL
+from profitlens.plans.names import PANEL_NAME_CONFLICTS_SQL
+from profitlens.plans.rate_change import GLOBAL_RATE_CHANGE_BY_COUNTRY_SQL
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -49,6 +52,10 @@ CASES = {
     "industry_country_series": (jobs.industry_country_series, sql.INDUSTRY_COUNTRY_SERIES_SQL),
     "industry_list": (jobs.industry_list, sql.INDUSTRY_LIST_SQL),
     "panel_coverage": (jobs.panel_coverage, sql.PANEL_COVERAGE_SQL),
+    "global_rate_change_by_country": (jobs.global_rate_change_by_country,
+                                      GLOBAL_RATE_CHANGE_BY_COUNTRY_SQL),
+    "industry_rate_dispersion": (jobs.industry_rate_dispersion, INDUSTRY_RATE_DISPERSION_SQL),
+    "panel_name_conflicts": (jobs.panel_name_conflicts, PANEL_NAME_CONFLICTS_SQL),
 }
 
 
