@@ -16,7 +16,7 @@ CLASS_TYPES = {"countrycode": "string", "country": "string", "wb_income_group":
                "region": "string"}
 
 
-def _read(spark: SparkSession, folders: list[str], types: dict[str, str]) -> DataFrame:
+def read_folders(spark: SparkSession, folders: list[str], types: dict[str, str]) -> DataFrame:
     """All files of ``folders``; each folder may have its own column order."""
     return reduce(DataFrame.union, [read_csv_by_name(spark, f, types, multi_line=True) for f in folders])
 
@@ -32,8 +32,8 @@ def lookups_from_csv(spark: SparkSession, exchange: list[str], parity: list[str]
     def stored(table: DataFrame, name: str) -> DataFrame:
         return write_and_read_back(spark, table, new_output_dir(spark, name))
 
-    xr = stored(lookups.exchange_rates(_read(spark, exchange, RATE_TYPES)), "exchange_rates")
-    ppp = stored(lookups.parities(_read(spark, parity, RATE_TYPES)), "parities")
-    groups = stored(lookups.income_classes(_read(spark, classes, CLASS_TYPES)), "income_classes")
+    xr = stored(lookups.exchange_rates(read_folders(spark, exchange, RATE_TYPES)), "exchange_rates")
+    ppp = stored(lookups.parities(read_folders(spark, parity, RATE_TYPES)), "parities")
+    groups = stored(lookups.income_classes(read_folders(spark, classes, CLASS_TYPES)), "income_classes")
     return (xr.join(ppp, ["countrycode", "year"], "full").join(groups, "countrycode", "left")
             .select("countrycode", "year", "xr", "ppp", "wb_income_group"))

@@ -1,154 +1,265 @@
-"""Reading spreadsheet workbooks (``.xlsx``) as Spark tables.
-
-Spark has no spreadsheet source. Workbooks are read as binary files, so each file is one task,
-and a small per-file parser (zip archive plus XML, standard library only) turns the named sheet
-into rows of text cells. Everything after that is Spark: the header of each file maps column
-names to cell positions, columns are picked by name and cast, so workbooks whose columns are
-ordered differently or that carry extra columns still line up. A workbook cannot be split
-across tasks; parallelism comes from the number of workbooks.
+"""Spreadsheet workbooks (``.xlsx``) as a Spark data source.
+
+``spark.read.format("workbook")`` reads one sheet of any number of workbooks; each workbook is a task.
+A sheet is unpacked and parsed while its rows are handed on, so a task holds a few thousand of them,
+besides the texts that the workbook keeps apart from its sheets. Columns are found by their header in
+each workbook: their order, and columns nobody asked for, don't matter.
+
+Tasks open workbooks through Arrow's file systems (local and shared folders, HDFS, S3 and others). For a
+store that only Spark can read, load the files with ``spark.read.format("binaryFile")`` and pass that
+table to the functions below instead of a path.
 """
 
 from __future__ import annotations
 
-import io
+import datetime
+import fnmatch
+import json
+import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from io import BytesIO
+from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
-
-ROW_SCHEMA = "path string, modified timestamp, header array<string>, cells array<string>"
-# Where workbooks come from: paths, or a table of ``path, modificationTime, content``.
+_LETTERS = re.compile(r"[A-Z]+")
+# How workbooks write characters that XML can't hold.
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_WILDCARD = re.compile(r"[*?\[]")
+#: Day zero of the dates that workbooks store as numbers.
+DAY_ZERO = datetime.datetime(1899, 12, 30, tzinfo=datetime.timezone.utc)
+BATCH_ROWS = 5000
+
+# Where workbooks come from: paths, or a table with their ``content``.
 Workbooks = str | list[str] | DataFrame
 
 
-def _column_index(letters: str) -> int:
+def _column_index(reference: str) -> int:
+    """The place of a cell such as ``AB12`` in its row, from 0."""
     index = 0
-    for ch in letters:
-        index = index * 26 + (ord(ch) - ord("A") + 1)
+    for letter in _LETTERS.match(reference).group():
+        index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+def _text(node: ElementTree.Element) -> str:
+    text = "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text) if "_x" in text else text
+
+
+def _elements(file: BinaryIO, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements ``tag`` of an XML file, each of which is forgotten once the next one is asked for."""
+    parents: list[ElementTree.Element] = []
+    for event, node in ElementTree.iterparse(file, ("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == tag:
+            yield node
+            parents[-1].remove(node)
+
 
+class SharedTexts:
+    """The texts that a workbook's cells refer to by number, packed without an object for each."""
 
-def _sheet_target(archive: zipfile.ZipFile, sheet: str) -> str | None:
-    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-    rel_id = None
-    for s in book.iter(f"{_MAIN}sheet"):
-        if s.get("name") == sheet:
-            rel_id = s.get(f"{_REL}id")
-    if rel_id is None:
+    def __init__(self, nodes: Iterator[ElementTree.Element]):
+        self.data, self.ends = bytearray(), array("q", [0])
+        for node in nodes:
+            self.data += _text(node).encode("utf-8", "surrogatepass")
+            self.ends.append(len(self.data))
+
+    def __getitem__(self, number: int) -> str:
+        return self.data[self.ends[number]: self.ends[number + 1]].decode("utf-8", "surrogatepass")
+
+
+class Workbook:
+    """An open workbook whose sheets are read row by row."""
+
+    def __init__(self, file: BinaryIO):
+        self.archive = zipfile.ZipFile(file)
+
+    def _sheet_file(self, sheet: str) -> str | None:
+        book = ElementTree.fromstring(self.archive.read("xl/workbook.xml"))
+        links = ElementTree.fromstring(self.archive.read("xl/_rels/workbook.xml.rels"))
+        targets = {link.get("Id"): link.get("Target") for link in links.iter(f"{_PKG}Relationship")}
+        for node in book.iter(f"{_MAIN}sheet"):
+            if node.get("name") == sheet:
+                return posixpath.normpath(posixpath.join("/xl", targets[node.get(f"{_REL}id")])).lstrip("/")
         return None
-    rels = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    for r in rels.iter(f"{_PKG}Relationship"):
-        if r.get("Id") == rel_id:
-            target = r.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    return None
-
-
-def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
-    """Rows of text cells of ``sheet``; skipped cells are None. An absent sheet gives no rows."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    target = _sheet_target(archive, sheet)
-    if target is None:
-        return []
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in archive.namelist():
-        strings = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in strings.iter(f"{_MAIN}si")]
-    rows: list[list[str | None]] = []
-    for row in ElementTree.fromstring(archive.read(target)).iter(f"{_MAIN}row"):
-        cells: dict[int, str | None] = {}
-        for position, c in enumerate(row.iter(f"{_MAIN}c")):
-            ref = _CELL_REF.match(c.get("r", ""))
-            col = _column_index(ref.group(1)) if ref else position
-            kind = c.get("t")
-            value = c.find(f"{_MAIN}v")
-            if kind == "inlineStr":
-                cells[col] = _text(c)
-            elif value is None or value.text is None:
-                cells[col] = None
-            elif kind == "s":
-                cells[col] = shared[int(value.text)]
-            elif kind == "b":
-                cells[col] = "TRUE" if value.text == "1" else "FALSE"
-            else:
-                cells[col] = value.text
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
-
-
-def workbook_files(spark: SparkSession, workbooks: Workbooks) -> DataFrame:
-    """``path, modificationTime, content`` of the workbooks at some paths, or of such a table."""
-    if isinstance(workbooks, DataFrame):
-        return workbooks.select("path", "modificationTime", "content")
-    return spark.read.format("binaryFile").load(workbooks).select("path", "modificationTime", "content")
 
+    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
+        """Number (from 1) and filled cells by place of every row of ``sheet`` that has any.
+
+        A workbook without such a sheet has no rows.
+        """
+        target = self._sheet_file(sheet)
+        if target is None:
+            return
+        shared = None
+        if "xl/sharedStrings.xml" in self.archive.namelist():
+            with self.archive.open("xl/sharedStrings.xml") as file:
+                shared = SharedTexts(_elements(file, f"{_MAIN}si"))
+        number = 0
+        with self.archive.open(target) as file:
+            for row in _elements(file, f"{_MAIN}row"):
+                number = int(row.get("r", number + 1))
+                cells, place = {}, -1
+                for cell in row.iter(f"{_MAIN}c"):
+                    place = _column_index(cell.get("r")) if cell.get("r") else place + 1
+                    kind, value = cell.get("t"), cell.findtext(f"{_MAIN}v")
+                    if kind == "inlineStr":
+                        cells[place] = _text(cell)
+                    elif value is not None and kind != "e":
+                        cells[place] = shared[int(value)] if kind == "s" else value
+                if cells:
+                    yield number, cells
+
+
+def _number(text: str) -> float | None:
+    try:
+        return float(text) if "_" not in text else None
+    except ValueError:
+        return None
 
-def read_sheet_cells(spark: SparkSession, workbooks: Workbooks, sheet: str, skip_rows: int = 0,
-                     first_n_cols: int | None = None) -> DataFrame:
-    """``path, modified, header, cells`` for every row below the header of ``sheet``.
 
-    ``skip_rows`` leading rows are dropped and only the first ``first_n_cols`` cells are kept; the
-    first remaining row of a workbook is its header. Each workbook is parsed once.
-    """
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, modified, content in zip(batch["path"], batch["modificationTime"],
-                                               batch["content"]):
-                header, *rows = [cells[:first_n_cols] for cells in
-                                 sheet_rows(bytes(content), sheet)[skip_rows:]] or [[]]
-                yield pd.DataFrame([(path, modified, header, cells) for cells in rows],
-                                   columns=["path", "modified", "header", "cells"])
-
-    return workbook_files(spark, workbooks).mapInPandas(parse, ROW_SCHEMA)
-
-
-def _header_text(c) -> F.Column:
-    """Header cells as names: numeric headers such as ``2000.0`` become ``2000``."""
-    return F.regexp_replace(F.trim(c), r"\.0+$", "")
-
-
-def read_workbooks(spark: SparkSession, workbooks: Workbooks, sheet: str,
-                   types: dict[str, str], skip_rows: int = 0,
-                   first_n_cols: int | None = None,
-                   renames: dict[str, str] | None = None) -> DataFrame:
-    """Columns ``types`` (header name to Spark type) of ``sheet`` across many workbooks.
-
-    The first remaining row of each workbook is its header; a column is found by name in each
-    file. Text that does not parse (such as ``NA`` in a numeric column) becomes NULL. Integer
-    columns go through a double first, since workbooks store every number as a decimal.
-    ``renames`` maps header names to output names. The ``source_file`` and ``file_modified``
-    columns say where each row came from.
+def _whole_number(text: str) -> int | None:
+    """Workbooks store every number as a decimal."""
+    value = _number(text)
+    return int(value) if value is not None and abs(value) < 2**31 else None
+
+
+def _moment(text: str) -> datetime.datetime | None:
+    """A date written as text, in UTC unless it says otherwise, or stored as a number of days."""
+    days = _number(text)
+    try:
+        if days is not None:
+            return DAY_ZERO + datetime.timedelta(days=days)
+        found = datetime.datetime.fromisoformat(text.strip())
+    except (ValueError, OverflowError):
+        return None
+    return found if found.tzinfo else found.replace(tzinfo=datetime.timezone.utc)
+
+
+#: What each column type takes from a cell's text; None if it holds no such value.
+PARSERS: dict[T.DataType, tuple[pa.DataType, Callable]] = {
+    T.StringType(): (pa.string(), str), T.DoubleType(): (pa.float64(), _number),
+    T.IntegerType(): (pa.int32(), _whole_number), T.TimestampType(): (pa.timestamp("us", "UTC"), _moment)}
+
+
+def sheet_batches(file: BinaryIO, schema: T.StructType, sheet: str, skip_rows: int = 0,
+                  first_columns: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows of ``sheet`` below its header, with the columns of ``schema`` found by name.
+
+    ``skip_rows`` rows are passed over; the next one that isn't empty is the header. Of every row only the
+    ``first_columns`` cells are read. Empty rows are left out. A column that the header doesn't name, an
+    empty cell and one without a value of the column's type are null.
     """
-    body = read_sheet_cells(spark, workbooks, sheet, skip_rows, first_n_cols).withColumn(
-        "header", F.transform("header", _header_text))
-    renames = renames or {}
-    columns = []
-    for name, kind in types.items():
-        position = F.array_position(F.col("header"), F.lit(name))
-        raw = F.when(position > 0, F.try_element_at(F.col("cells"), position.cast("int")))
-        if kind == "string":
-            value = raw
-        elif kind in ("int", "bigint", "integer", "long"):
-            value = raw.try_cast("double").try_cast(kind)
-        else:
-            value = raw.try_cast(kind)
-        columns.append(value.alias(renames.get(name, name)))
-    return body.select(*columns, F.col("path").alias("source_file"),
-                       F.col("modified").alias("file_modified"))
+    rows = (cells for number, cells in Workbook(file).rows(sheet) if number > skip_rows)
+    places: dict[str, int] = {}
+    for place, name in next(rows, {}).items():
+        if first_columns is None or place < first_columns:
+            # A year in a header is a number, and may be stored as 2000.0.
+            places.setdefault(re.sub(r"\.0+$", "", name.strip()), place)
+    columns = [(places.get(f.name), *PARSERS[f.dataType]) for f in schema]
+    while chunk := list(islice(rows, BATCH_ROWS)):
+        yield pa.RecordBatch.from_arrays([
+            pa.array([None if (text := cells.get(place)) is None else parse(text) for cells in chunk], kind)
+            for place, kind, parse in columns], schema.names)
+
+
+@dataclass
+class WorkbookFile(InputPartition):
+    """One workbook, read by one task: its path in the file system of the location ``below``."""
+
+    below: str
+    path: str
+
+
+def _open(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
+class WorkbookReader(DataSourceReader):
+    """Lists workbooks and reads one sheet of each."""
+
+    def __init__(self, schema: T.StructType, options: dict[str, str]):
+        unknown = [f.name for f in schema if f.dataType not in PARSERS]
+        if unknown:
+            raise ValueError(f"workbook columns can't have the type of {unknown}")
+        if not options.get("sheet"):
+            raise ValueError("the option 'sheet' must name a sheet")
+        self.schema, self.sheet = schema, options["sheet"]
+        self.paths = json.loads(options["paths"]) if "paths" in options else [options["path"]]
+        self.skip_rows = int(options.get("skipRows", 0))
+        self.first_columns = int(options["firstColumns"]) if options.get("firstColumns") else None
+
+    def partitions(self) -> list[WorkbookFile]:
+        """A workbook, all workbooks below a folder, or those that match a pattern, for each path."""
+        found = []
+        for path in self.paths:
+            wildcard = _WILDCARD.search(path)
+            below = path[: wildcard.start()].rpartition("/")[0] if wildcard else path
+            system, root = _open(below)
+            if system.get_file_info(root).type == fs.FileType.File:
+                found.append(WorkbookFile(below, root))
+                continue
+            files = [f.path for f in system.get_file_info(fs.FileSelector(root, recursive=True))
+                     if f.is_file and f.base_name.endswith(".xlsx") and not f.base_name.startswith("~$")]
+            pattern = root + path[len(below):] if wildcard else "*"
+            found += [WorkbookFile(below, f) for f in sorted(files) if fnmatch.fnmatchcase(f, pattern)]
+        if not found:
+            raise FileNotFoundError(f"no workbooks in {self.paths}")
+        return found
+
+    def read(self, partition: WorkbookFile) -> Iterator[pa.RecordBatch]:
+        system, _ = _open(partition.below)
+        with system.open_input_file(partition.path) as file:
+            yield from sheet_batches(file, self.schema, self.sheet, self.skip_rows, self.first_columns)
+
+
+class WorkbookSource(DataSource):
+    """The format ``workbook``. Options: ``sheet``, ``skipRows`` and ``firstColumns``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbook"
+
+    def reader(self, schema: T.StructType) -> WorkbookReader:
+        return WorkbookReader(schema, self.options)
+
+
+def read_workbooks(spark: SparkSession, workbooks: Workbooks, sheet: str, types: dict[str, str],
+                   skip_rows: int = 0, first_columns: int | None = None) -> DataFrame:
+    """The columns ``types`` (header name to Spark type) of one sheet of all ``workbooks``."""
+    schema = T.StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+    if isinstance(workbooks, DataFrame):
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for content in batch.column(0):
+                    yield from sheet_batches(BytesIO(content.as_py()), schema, sheet, skip_rows, first_columns)
+
+        return workbooks.select("content").mapInArrow(parse, schema)
+    spark.dataSource.register(WorkbookSource)
+    paths = [workbooks] if isinstance(workbooks, str) else list(workbooks)
+    reader = spark.read.format("workbook").schema(schema).option("paths", json.dumps(paths))
+    reader = reader.option("sheet", sheet).option("skipRows", skip_rows)
+    return (reader.option("firstColumns", first_columns) if first_columns else reader).load()
 
 
 # Sheets of the national-accounts and socio-economic-accounts workbooks.
@@ -166,24 +277,22 @@ COUNTRY_TYPES = {
 def country_accounts_from_workbooks(spark: SparkSession, workbooks: Workbooks,
                                     sheet: str = COUNTRY_SHEET) -> DataFrame:
     """The raw national-accounts table from the named sheet of many workbooks."""
-    return read_workbooks(spark, workbooks, sheet, COUNTRY_TYPES).select(*COUNTRY_TYPES)
+    return read_workbooks(spark, workbooks, sheet, COUNTRY_TYPES)
 
 
 def industry_accounts_from_workbooks(spark: SparkSession, workbooks: Workbooks,
                                      sheet: str = INDUSTRY_SHEET,
                                      years=tuple(range(2000, 2015))) -> DataFrame:
     """The raw socio-economic accounts, wide by year; year headers become ``y2000`` ...."""
-    types = {"country": "string", "variable": "string", "description": "string",
-             "code": "string", **{str(y): "double" for y in years}}
-    renames = {str(y): f"y{y}" for y in years}
-    out = [renames.get(c, c) for c in types]
-    return read_workbooks(spark, workbooks, sheet, types, renames=renames).select(*out)
+    texts = ["country", "variable", "description", "code"]
+    types = dict.fromkeys(texts, "string") | {str(y): "double" for y in years}
+    rows = read_workbooks(spark, workbooks, sheet, types)
+    return rows.select(*texts, *[F.col(str(y)).alias(f"y{y}") for y in years])
 
 
 def industry_names_from_workbooks(spark: SparkSession, workbooks: Workbooks,
                                   sheet: str = NAMES_SHEET,
                                   skip_rows: int = NAMES_SKIP_ROWS) -> DataFrame:
     """``Acronym, Name`` from the notes sheet: leading rows skipped, first two columns kept."""
-    types = {"Acronym": "string", "Name": "string"}
-    rows = read_workbooks(spark, workbooks, sheet, types, skip_rows=skip_rows, first_n_cols=2)
-    return rows.where(F.col("Acronym").isNotNull()).select("Acronym", "Name")
+    rows = read_workbooks(spark, workbooks, sheet, {"Acronym": "string", "Name": "string"}, skip_rows, 2)
+    return rows.where(F.col("Acronym").isNotNull())
