@@ -6,18 +6,17 @@ for any number of series at once: ``keys`` names the columns that identify a ser
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from profitlens.operators.growth import growth_decomposition, level_decomposition
+from profitlens.operators.growth import LEVEL_MEASURES, growth_decomposition, level_decomposition
 from profitlens.operators.trends import (
     GRID_POINTS,
     LOESS_SPAN,
+    loess_blend,
     loess_grid,
     loess_trend,
     polynomial_trend,
+    trend_grid,
 )
 
 # Trend methods and the polynomial degree each one fits; loess has its own fitter.
@@ -84,20 +83,17 @@ def trend_curves(series: DataFrame, keys: list[str], value: str = "rop",
                  points: int = GRID_POINTS, span: float = LOESS_SPAN) -> DataFrame:
     """``keys, method, i, position, fitted``: every trend method's curve per series, as charts draw it.
 
-    The ``points`` positions are evenly spaced from the first to the last year with a value. They
-    join the series as rows without a value, which get a fitted one and don't bend the curve.
+    The ``points`` positions are evenly spaced from the first to the last year with a value.
     """
-    known = series.where(F.col(value).isNotNull()).select(
-        *keys, F.lit(None).cast("int").alias("i"), F.col("year").cast("double").alias("position"), value)
-    step = (F.col("last") - F.col("first")) / max(points - 1, 1)
-    grid = known.groupBy(*keys).agg(F.min("position").alias("first"), F.max("position").alias("last")).select(
-        *keys, "first", step.alias("step"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
-    ).select(*keys, "i", (F.col("first") + F.col("i") * F.col("step")).alias("position"),
-             F.lit(None).cast("double").alias(value))
-    rows = known.union(grid)
-    curves = {name: polynomial_trend(rows, keys, value, degree, "position")
-              for name, degree in POLYNOMIAL_DEGREES.items()}
-    curves["loess"] = loess_trend(rows, keys, value, span, "position")
-    return reduce(DataFrame.union, [
-        curve.where(F.col("i").isNotNull()).select(*keys, F.lit(name).alias("method"), "i", "position", "fitted")
-        for name, curve in curves.items()])
+    return trend_grid(series, keys, value, span, points)
+
+
+def measure_curves(series: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, measure, method, i, position, fitted``: the curves of ROP, OCR and PS, each fitted alone."""
+    long = level_decomposition(series, keys, {"ROP": "rop"} | LEVEL_MEASURES)
+    return trend_curves(long, [*keys, "measure"], "value")
+
+
+def blended_curves(series: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, i, position, fitted``: the loess curve of ``rop``, blended between a few local fits."""
+    return loess_blend(series, keys)

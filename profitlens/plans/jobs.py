@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitlens.config import new_output_dir
 from profitlens.operators import catalog
@@ -403,3 +404,24 @@ def panel_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Economies that the country panel and the industry panel name differently."""
     return names.name_conflicts(inputs.country_panel_of(spark, folder),
                                 industry_economies(*inputs.industry_inputs(spark, folder)))
+
+
+def _world_and_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The balanced series of the world and of every income group, told apart by ``level, member``."""
+    columns = ["year", "rop", "ps", "ocr"]
+    return _world(spark, folder).select(F.lit("global").alias("level"), F.lit("").alias("member"), *columns).union(
+        _groups(spark, folder).select(F.lit("group"), cr.GROUP, *columns))
+
+
+def trend_grid_world_and_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The trend curves in the world's and the income groups' charts, by all methods."""
+    curves = decomposition.measure_curves(_world_and_groups(spark, folder), ["level", "member"])
+    return curves.withColumnRenamed("member", cr.GROUP)
+
+
+def loess_chart_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The loess curves of the rate of profit as charts draw them: world, income groups and countries."""
+    columns = ["level", "member", "year", "rop"]
+    countries = _countries(spark, folder).select(F.lit("country"), "countrycode", "year", "rop")
+    series = _world_and_groups(spark, folder).select(*columns).union(countries)
+    return decomposition.blended_curves(series, ["level", "member"])

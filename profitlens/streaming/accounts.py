@@ -17,7 +17,6 @@ For batch use, :func:`merge_load` applies one load to a table of current account
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +36,7 @@ from profitlens.plans.country_panel import (
     raw_country_accounts,
 )
 from profitlens.sources.tables import write_table
+from profitlens.streaming.versions import new_version, newest_version
 
 BATCH = "_batch"
 PRESENT = "_present"
@@ -58,14 +58,7 @@ def _tables(log: str) -> str:
 
 def _newest_table(spark: SparkSession, log: str) -> tuple[str, int] | None:
     """The folder of the newest complete table of ``log``, and the last micro-batch it holds."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(_tables(log))
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return None
-    names = [status.getPath().getName() for status in files.listStatus(folder)]
-    done = [n for n in names if files.exists(
-        spark._jvm.org.apache.hadoop.fs.Path(f"{_tables(log)}/{n}/_SUCCESS"))]
-    return (f"{_tables(log)}/{max(done)}", int(max(done).split("-")[0])) if done else None
+    return newest_version(spark, _tables(log))
 
 
 def _entries(spark: SparkSession, log: str, columns: list[str]) -> DataFrame:
@@ -116,7 +109,7 @@ def compact(spark: SparkSession, log: str, columns: list[str],
     if last is None:
         return None
     latest = latest_per_key(entries, KEYS, BATCH)
-    path = f"{_tables(log)}/{last:020d}-{uuid.uuid4().hex}"
+    path = new_version(_tables(log), last)
     write_table(latest.where(F.col(PRESENT)).select(*columns), path)
     return path
 
