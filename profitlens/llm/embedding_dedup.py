@@ -10,9 +10,13 @@ A list is saturated when all its entries are near-duplicates: there may be more.
 compared with everything it is connected to, in blocks, which enlarges the list as far as needed and
 gives exact numbers of links. As such lists have no room for links to other groups, the vectors of
 larger groups then search once more, with lists that admit only vectors of other groups, until no new
-link joins two of them. An audit compares a sample of vectors with all others; while too many
-of their true links are missing from the groups found, or the sample holds too few linked vectors to
-tell, the search runs again from other orders and adds what it finds.
+link joins two of them.
+
+The number of orders follows from how often two vectors just within the threshold stand together in
+one, which gets rarer as vectors get more. An audit measures what is found: some vectors get a made-up
+partner barely above the threshold, which is searched for like any other vector and then forgotten. As
+long as too many of them are missed, the search runs again from other orders and adds what it finds. So
+recall is known even where hardly any vector has a link.
 
 Vectors are only compared if their labels are equal. A vector that is null or zero, has a null or
 non-finite component, or has no label links with nothing. Equal vectors are searched for as one.
@@ -23,17 +27,17 @@ from __future__ import annotations
 
 import hashlib
 import math
-import warnings
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.llm.components import connected_components
 
-ORDERS = 10
 #: Vectors to either side that a vector is first compared with, in each order.
 BESIDE = 3
 #: Length of the neighbour lists, and members of a neighbourhood that are joined with one another.
@@ -44,48 +48,101 @@ ROUNDING = 0.03
 BLOCK = 1024
 #: Members of a group that share what they found in other groups.
 SHARING = 32
-AUDITED = 1000
-#: Linked vectors that an audit must have seen to count, unless it saw all vectors.
-EVIDENCE = 200
+#: About how many vectors get a made-up partner in each search.
+PLANTED = 500
+#: Bits of a vector's place in an order.
+PLACE_BITS = 62
+
+
+NODE = "node long, group string, weight long, unit binary, rounded binary, places array<long>"
+
+
+def _rows(values: np.ndarray) -> pa.Array:
+    """The rows of a matrix as binary values."""
+    return pa.array([row.tobytes() for row in values], pa.binary())
 
 
 def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     """The rows of a binary column as one array; all must have the same length."""
-    return np.array([np.frombuffer(v, kind) for v in column.to_pylist()])
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
-def _prepare(vectors: DataFrame, key: str, vector: str, label: str, seed: int) -> DataFrame:
-    """Usable vectors: ``unit`` (doubles), ``rounded`` (bytes), a place in each random order, and
-    a ``digest`` that only equal vectors of one label share."""
+def _prepare(vectors: DataFrame, key: str, vector: str, label: str) -> DataFrame:
+    """Usable vectors: ``unit`` length in doubles, the ``group`` of those they are compared with, and a
+    ``digest`` that only equal vectors of one group share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, lists, labels = batch.columns
+            lengths = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+            starts, flat = np.cumsum(lengths) - lengths, lists.flatten().to_numpy(zero_copy_only=False).astype(float)
+            for size in np.unique(lengths[lengths > 0]):
+                at = np.flatnonzero((lengths == size) & labels.is_valid().to_numpy(zero_copy_only=False))
+                x = flat[starts[at][:, None] + np.arange(size)]
+                largest = np.abs(x).max(axis=1, initial=0)
+                good = np.isfinite(largest) & (largest > 0)
+                at, x = at[good], x[good] / largest[good, None]
+                x /= np.sqrt(np.einsum("ij,ij->i", x, x))[:, None]
+                groups = [f"{size}:{name}" for name in labels.take(pa.array(at)).to_pylist()]
+                unit = [row.tobytes() for row in x]
+                digests = [hashlib.blake2b(g.encode() + u, digest_size=16).digest() for g, u in zip(groups, unit)]
+                yield pa.RecordBatch.from_arrays(
+                    [keys.take(pa.array(at)), pa.array(groups, pa.string()), pa.array(digests, pa.binary()),
+                     pa.array(unit, pa.binary())], ["key", "group", "digest", "unit"])
+
+    return vectors.select(F.col(key).cast("long"), vector, label).where(F.col(key).isNotNull()).mapInArrow(
+        run, "key long, group string, digest binary, unit binary")
+
+
+def _orders(n: int, threshold: float, recall: float) -> int:
+    """In how many random orders two vectors at ``threshold`` stand together at least once, with
+    probability ``recall``, among ``n`` vectors."""
+    apart = math.acos(min(max(threshold, -1.0), 1.0)) / math.pi
+    together = (1 - apart) ** max(0.0, math.log2(max(n, 1) / BESIDE))
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(together, 1 - 1e-9))))
+
+
+def _searchable(nodes: DataFrame, n: int, orders: int, threshold: float, seed: int) -> DataFrame:
+    """``nodes`` with the vector ``rounded`` to bytes and its ``places`` in random orders, and a partner for
+    about ``PLANTED`` of them.
+
+    A place is made of the sides of random planes that the vector lies on. A real node gets twice its
+    number, and its partner the odd number behind.
+    """
+    chosen = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(max(n, 1))) < PLANTED
+    cosine = threshold + (1 - threshold) / 10
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
+        weights = 1 << np.arange(PLACE_BITS - 1, -1, -1)
+
+        def described(node: np.ndarray, group: pa.Array, weight: pa.Array, x: np.ndarray) -> pa.RecordBatch:
+            size = x.shape[1]
+            if size not in planes:
+                planes[size] = np.random.default_rng(seed).standard_normal((size, orders * PLACE_BITS))
+            places = ((x @ planes[size] > 0).reshape(-1, PLACE_BITS) @ weights)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * orders, pa.int32()), pa.array(places))
+            rounded = np.round(x * 127).astype(np.int8)
+            return pa.RecordBatch.from_arrays([pa.array(node), group, weight, _rows(x), _rows(rounded), lists],
+                                              ["node", "group", "weight", "unit", "rounded", "places"])
+
         for batch in batches:
-            rows = []
-            for key_, values, label_ in zip(*(c.to_pylist() for c in batch.columns)):
-                if label_ is None or not values or None in values:
-                    continue
-                x = np.array(values, float)
-                largest = np.abs(x).max()
-                if not np.isfinite(largest) or not largest:
-                    continue
-                x /= largest
-                x /= math.sqrt(x @ x)
-                if len(x) not in planes:
-                    planes[len(x)] = np.random.default_rng(seed).standard_normal((ORDERS * 62, len(x)))
-                bits = (planes[len(x)] @ x > 0).reshape(ORDERS, 62)
-                group = f"{len(x)}:{label_}"
-                digest = hashlib.blake2b(group.encode() + x.tobytes(), digest_size=16).digest()
-                rows.append((key_, group, digest, x.tobytes(), np.round(x * 127).astype(np.int8).tobytes(),
-                             (bits @ (1 << np.arange(61, -1, -1))).tolist()))
-            columns = list(zip(*rows)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (
-                    pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())))],
-                ["key", "group", "digest", "unit", "rounded", "places"])
-
-    return vectors.select(F.col(key).cast("long"), vector, label).mapInArrow(
-        run, "key long, group string, digest binary, unit binary, rounded binary, places array<long>")
+            sizes = pc.binary_length(batch.column(3)).to_numpy()
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                for low in range(0, part.num_rows, BLOCK):
+                    node, group, weight, unit, partner = part.slice(low, BLOCK).columns
+                    node, x = 2 * node.to_numpy(), _matrix(unit, np.float64)
+                    yield described(node, group, weight, x)
+                    at = np.flatnonzero(partner.to_numpy(zero_copy_only=False))
+                    if size > 8 and len(at):
+                        other = np.random.default_rng(abs(int(node[at[0]])) + seed).standard_normal((len(at), size // 8))
+                        other -= np.einsum("ij,ij->i", other, x[at])[:, None] * x[at]
+                        other /= np.sqrt(np.einsum("ij,ij->i", other, other))[:, None]
+                        made_up = cosine * x[at] + math.sqrt(1 - cosine ** 2) * other
+                        yield described(node[at] + 1, group.take(pa.array(at)), weight.take(pa.array(at)), made_up)
+
+    return nodes.select("node", "group", "weight", "unit", chosen.alias("partner")).mapInArrow(run, NODE)
 
 
 def _beside(component: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -261,40 +318,19 @@ def _joined(grouped: DataFrame, links: DataFrame, threshold: float) -> DataFrame
         grouped = _grouped(nodes, links).checkpoint()
 
 
-def audited_recall(grouped: DataFrame, threshold: float, sample: int = AUDITED) -> tuple[float, bool]:
-    """The share of true links that lie within one component, averaged over a sample of linked
-    vectors, and whether these are enough to tell. Each of the ``sample`` vectors is compared with
-    all others of its group."""
-    chosen = grouped.select("group", "unit", "component").orderBy(
-        F.xxhash64("node", F.lit("audit"))).limit(sample + 1).collect()
-    whole, chosen = len(chosen) <= sample, chosen[:sample]
-    asked: dict[str, list] = {}
-    for i, row in enumerate(chosen):
-        asked.setdefault(row["group"], []).append((i, row))
+def _audited_recall(searched: DataFrame, pairs: DataFrame, grouped: DataFrame) -> float:
+    """The share of made-up partners that were found: linked to their vector or to one of its component.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = np.array(batch.column(0).to_pylist(), object)
-            for group, rows in asked.items():
-                at = pa.array(np.flatnonzero(groups == group))
-                if not len(at):
-                    continue
-                x = _matrix(batch.column(1).take(at), np.float64)
-                y = np.array([np.frombuffer(r["unit"], np.float64) for _, r in rows])
-                linked = y @ x.T >= threshold
-                same = np.array([r["component"] for _, r in rows])[:, None] == \
-                    batch.column(2).take(at).to_numpy()[None, :]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([i for i, _ in rows]), pa.array(linked.sum(axis=1)),
-                     pa.array((linked & same).sum(axis=1))], ["asked", "links", "found"])
-
-    counts = grouped.select("group", "unit", "component").mapInArrow(
-        run, "asked long, links long, found long").groupBy("asked").agg(
-        F.sum("links").alias("links"), F.sum("found").alias("found")).where("links > 1")
-    # Every vector finds itself, which doesn't count.
-    recall, linked = counts.agg(F.coalesce(F.avg((F.col("found") - 1) / (F.col("links") - 1)), F.lit(1.0)),
-                                F.count("*")).first()
-    return recall, whole or linked >= EVIDENCE
+    It is 1 if there are none, as for vectors of a single component, whose links need no search.
+    """
+    partners = searched.where(F.col("node") % 2 != 0).select(
+        F.col("node").alias("partner"), (F.col("node") - 1).alias("origin"))
+    both = pairs.union(pairs.select("b", "a")).toDF("partner", "other").where("partner % 2 != 0 and other % 2 = 0")
+    component = grouped.select("node", "component")
+    found = (both.join(partners, "partner").join(component.toDF("other", "c"), "other")
+             .join(component.toDF("origin", "own"), "origin").where("c = own").select("partner").distinct())
+    planted, reached = partners.count(), found.count()
+    return reached / planted if planted else 1.0
 
 
 def _link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
@@ -335,41 +371,40 @@ def _link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float, key: str = "vec_id",
-                           vector: str = "embedding", label: str = "label",
-                           recall: float = 0.99, attempts: int = 4) -> DataFrame:
-    """``key``, ``n_links`` and ``component_id`` of every vector.
+                           vector: str = "embedding", label: str = "label", recall: float = 0.95) -> DataFrame:
+    """``key``, ``n_links`` and ``component_id`` of every vector, one row for each different key.
 
     ``n_links`` counts the other vectors with a cosine of ``threshold`` or more; ``component_id``
-    is the smallest key reachable over such links. The search runs until the audit finds ``recall``
-    of the links, ``attempts`` times at most. A warning tells if links are probably missing after
-    the last attempt. Keys must be integers.
+    is the smallest key reachable over such links. The search runs until ``recall`` of the links barely
+    above the threshold are found; closer vectors are found more surely. Keys must be integers below
+    2**62. Exact repeats of a row count once; of different vectors with the same key, any one counts.
+    Rows without a key are left out.
     """
-    links, known = None, 0
-    for seed in range(attempts):
-        usable = _prepare(vectors, key, vector, label, seed).checkpoint()
-        nodes = usable.groupBy("digest").agg(
-            F.min("key").alias("node"), F.count("*").alias("weight"), F.first("group").alias("group"),
-            F.first("unit").alias("unit"), F.first("rounded").alias("rounded"),
-            F.first("places").alias("places")).checkpoint()
-        found = _checked(_descend(nodes, threshold), nodes, threshold)
-        links = (found if links is None else links.union(found).distinct()).checkpoint()
-        grouped = _grouped(nodes, links).checkpoint()
-        share, enough = audited_recall(grouped, threshold)
-        if enough and share >= recall:
+    usable = _prepare(vectors, key, vector, label).groupBy("key").agg(
+        F.min(F.struct("digest", "group", "unit")).alias("v")).select("key", "v.*").checkpoint()
+    nodes = usable.groupBy("digest").agg(
+        F.min("key").alias("node"), F.count("*").alias("weight"), F.first("group").alias("group"),
+        F.first("unit").alias("unit")).checkpoint()
+    n, links, missed = nodes.count(), None, 1.0
+    doubled = nodes.withColumn("node", 2 * F.col("node"))
+    for seed in count():
+        searched = _searchable(nodes, n, _orders(n, threshold, recall), threshold, seed).checkpoint()
+        pairs = _checked(_descend(searched, threshold), searched, threshold).checkpoint()
+        found = pairs.where("a % 2 = 0 and b % 2 = 0")
+        links = found if links is None else links.union(found).distinct().checkpoint()
+        grouped = _grouped(doubled, links).checkpoint()
+        # Each search begins from other orders, so what one misses another may find.
+        missed *= 1 - _audited_recall(searched, pairs, grouped)
+        if missed <= 1 - recall:
             break
-        before, known = known, links.count()
-    else:
-        # Where links are too rare for the audit, what the last attempt added shows if more are left.
-        if not enough:
-            share = min(share, before / known if known else 1.0)
-        if share < recall:
-            warnings.warn(f"Only about {share:.1%} of the links between near-duplicates were found in "
-                          f"{attempts} attempts", stacklevel=2)
-    grouped = _joined(grouped, links, threshold)
+    real = searched.where("node % 2 = 0").drop("group", "weight", "unit")
+    grouped = _joined(grouped.join(real, "node"), links, threshold)
     counted = grouped.join(_link_counts(grouped, threshold), "node", "left").select(
-        "digest", "component", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"))
+        "digest", F.expr("component div 2").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"))
     found = usable.select("key", "digest").join(counted, "digest").select(
         F.col("key").alias("found_key"), "links", "component")
-    return vectors.select(key).join(found, F.col(key) == F.col("found_key"), "left").select(
+    keys = vectors.select(key).where(F.col(key).isNotNull()).distinct()
+    return keys.join(found, F.col(key) == F.col("found_key"), "left").select(
         key, F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("component", F.col(key).cast("long")).alias("component_id"))

@@ -146,28 +146,52 @@ def test_vectors_equal_comparing_all_pairs(spark):
     assert not near_duplicate_vectors(spark.createDataFrame([], schema), 0.93).collect()
 
 
-def test_search_goes_on_while_the_audit_sees_too_few_links(spark, monkeypatch):
+def isolated_pairs(spark, n: int, pairs: int):
+    """``n`` random vectors, of which the first ``pairs`` have a near copy at the end, and their links."""
     rng = np.random.default_rng(5)
-    x = rng.standard_normal((600, 32))
-    x[300:330] = x[:30] + 0.2 * rng.standard_normal((30, 32))
+    x = rng.standard_normal((n, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    other = rng.standard_normal((pairs, 32))
+    other -= (other * x[:pairs]).sum(axis=1)[:, None] * x[:pairs]
+    x[n - pairs:] = 0.94 * x[:pairs] + math.sqrt(1 - 0.94**2) * other / np.linalg.norm(other, axis=1)[:, None]
     vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)],
                                     "vec_id long, embedding array<double>, label int")
-    x /= np.linalg.norm(x, axis=1)[:, None]
-    near = x @ x.T >= 0.93
-    # A search that finds few pairs at a time, and an audit that sees hardly any linked vector.
-    for name, value in {"ORDERS": 1, "BESIDE": 1, "ROUNDS": 0}.items():
+    return vectors, {(i, n - pairs + i) for i in range(pairs)}
+
+
+def found_pairs(vectors) -> set[tuple[int, int]]:
+    return {(r.component_id, r.vec_id) for r in near_duplicate_vectors(vectors, 0.93).collect()
+            if r.component_id != r.vec_id}
+
+
+def test_links_are_found_where_they_are_rare(spark):
+    vectors, links = isolated_pairs(spark, 8000, 200)
+    found = found_pairs(vectors)
+    assert len(found & links) >= 0.95 * len(links) and len(found - links) <= 2
+
+
+def test_search_goes_on_while_the_audit_sees_too_few_links(spark, monkeypatch):
+    vectors, links = isolated_pairs(spark, 600, 60)
+    # A search that finds few pairs at a time.
+    for name, value in {"_orders": lambda n, threshold, recall: 3, "BESIDE": 1, "ROUNDS": 0}.items():
         monkeypatch.setattr(embedding_dedup, name, value)
-    audit = embedding_dedup.audited_recall
-    monkeypatch.setattr(embedding_dedup, "audited_recall", lambda g, t: audit(g, t, sample=5))
+    audit, shares = embedding_dedup._audited_recall, []
+
+    def watched(*args):
+        shares.append(audit(*args))
+        return shares[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_audited_recall", watched)
+    found = found_pairs(vectors)
+    assert len(shares) > 1 and 0 < shares[0] < 0.95
+    assert len(found & links) >= 0.85 * len(links)
 
-    def found(attempts):
-        result = near_duplicate_vectors(vectors, 0.93, attempts=attempts)
-        return result.agg(F.sum("n_links")).first()[0]
 
-    with pytest.warns(UserWarning, match="of the links"):
-        once = found(1)
-    with pytest.warns(UserWarning, match="of the links"):
-        assert once < found(4) <= near.sum() - len(x)
+def test_repeated_rows_of_a_vector_count_once(spark):
+    rows = [(1, [1.0, 0.0], 1)] * 3 + [(2, [1.0, 0.01], 1)] * 2 + [(3, [0.0, 1.0], 1), (None, [1.0, 0.0], 1)]
+    found = near_duplicate_vectors(spark.createDataFrame(
+        rows, "vec_id long, embedding array<double>, label int"), 0.93).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
 
 
 def test_few_links_join_two_dense_groups(spark):
