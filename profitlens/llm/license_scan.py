@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm.license_texts import DIGESTS, GNU, NAMES, TEXTS
+from profitlens.llm.license_texts import DIGESTS, GNU, NAMES, TEXTS, TITLES
 
 #: Patterns in lower-case text of letters, digits and single spaces, and what replaces them.
 EQUIVALENT = (
@@ -27,12 +27,25 @@ EQUIVALENT = (
     (r"\bcopyright owner", "copyright holder"),
     (r"\bhttps\b", "http"),
     (r"\band or\b", "or"),
+    (r"\bmodify and distribute\b", "modify or distribute"),
+    # Clauses may be numbered, lettered or neither.
+    (r"\b(?:\d|[a-d]) (redistributions (?:of source|in binary)|neither the name of)\b", "$1"),
+    # Licences that name their holder in the text are the same for every holder.
+    (r"\bneither the name of .{1,120}? nor the names of (?:its|their) contributors\b",
+     "neither the name of the holder nor the names of its contributors"),
+    (r"\bsoftware is provided by .{1,120}? as is\b", "software is provided by the holder as is"),
+    (r"\bas is and .{1,120}? disclaims all\b", "as is and the holder disclaims all"),
+    (r"\bin no event shall .{1,120}? be liable\b", "in no event shall the holder be liable"),
     (r"^(?:(?:this|the) \w+ is )?(?:licensed|released|distributed|published|available) under (?:the )?",
      "licensed under "),
 )
 #: One of these is in every known text, in any spelling; other texts needn't be brought to form.
 MARKS = r"(?i)licen[cs]|permission|redistribution"
-COPYRIGHT_LINE = r"(?im)^[\s#*/;-]*(?:copyright|\(c\)|©|all rights reserved).*$"
+#: A line that says who holds the copyright. Lines of a licence may begin with "copyright notice" or with
+#: "(c)" for a third clause, too.
+COPYRIGHT_LINE = (r"(?im)^[\s#*/;-]*(?:copyright\s*(?:\(c\)|©)|(?:\(c\)|©)\s*(?:copyright|[\d<\[{])|all rights reserved"
+                  r"|copyright(?!\s+(?:notice|holder|owner|law|licen[cs]|permission|statement|interest|treat|and|or|in|is"
+                  r"|on|of|as|to))).*$")
 
 
 def canonical(text: Column) -> Column:
@@ -46,11 +59,12 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``digest`` of every known text and notice, under a hundred rows."""
+    """``license`` and ``digest`` of every known text and notice, under two hundred rows."""
     notices = [(i, f"Licensed under the {name}") for i, names in NAMES for name in names]
     identifiers = {i for i, _ in (*NAMES, *DIGESTS)} | {i + end for i in GNU for end in ("", "-only", "-or-later")}
     tags = [(i, f"SPDX-License-Identifier: {i}") for i in sorted(identifiers)]
-    rows = spark.createDataFrame([*TEXTS, *notices, *tags], "license string, text string")
+    titled = [(i, f"{title}\n{text}") for i, text in TEXTS for title in TITLES.get(i, ())]
+    rows = spark.createDataFrame([*TEXTS, *titled, *notices, *tags], "license string, text string")
     digests = rows.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest"))
     return digests.union(spark.createDataFrame(DIGESTS, "license string, digest string")).distinct()
 

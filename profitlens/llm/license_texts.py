@@ -57,11 +57,9 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
-#: SPDX identifier and text. A text may also stand under its title.
+#: SPDX identifier and text.
 TEXTS = (
     ("MIT", PERMISSION),
-    ("MIT", "The MIT License (MIT)\n" + PERMISSION),
-    ("MIT", "MIT License\n" + PERMISSION),
     ("ISC", FREE_USE + """, provided that the above copyright notice and this permission notice appear
 in all copies.\n""" + ANY_PURPOSE_DISCLAIMER),
     ("0BSD", FREE_USE + ".\n" + ANY_PURPOSE_DISCLAIMER),
@@ -70,6 +68,17 @@ in all copies.\n""" + ANY_PURPOSE_DISCLAIMER),
     ("Apache-2.0", APACHE_HEADER),
 )
 
+#: Titles that the texts may stand under, by SPDX identifier.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD 0-Clause License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License",
+                     'BSD 2-Clause "Simplified" License', "FreeBSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "Modified BSD License",
+                     'BSD 3-Clause "New" or "Revised" License', "BSD License"),
+}
+
 #: SPDX identifier and the names used in notices such as "Licensed under the MIT License".
 NAMES = (
     ("MIT", ("MIT License", "MIT")),
@@ -93,26 +102,26 @@ NAMES = (
 #: SPDX identifier and SHA-256 digest of the canonical form of whole licences too long to keep here. Those
 #: with an appendix on how to apply them stand here with and without it.
 DIGESTS = (
-    ("Apache-2.0", "2c4dca819b5adaa43080d73514d675977c5a521a74fcb45f4b046a92e1078693"),
-    ("Apache-2.0", "9c37972abdd35aa0ad8915fcd1c9f9a9bdbd5a405af4899b71b69d09a5f2c680"),
-    ("Artistic-1.0-Perl", "cc2cd6cccfacd5fb622fb0e9b9a373fa9dcb86a8c152213a2b856dfbe24fe304"),
-    ("CC-BY-SA-4.0", "e61bcea45512ea60dc31a2d3e84bc597be1e06b823428f8293ab65c2e47421c5"),
+    ("Apache-2.0", "20f5667a41c2fac79e927531a822a8d1108b2bcaa42ec90d0c8faa2643ee4abd"),
+    ("Apache-2.0", "10b2a1ed5a6d251d9ac51dc2ec21676b2ecd06c4992a0d6df932d58850598e23"),
+    ("Artistic-1.0-Perl", "d1ce9579b2c8d32b706b421d9c42208152298e00849e57ce7da8e906ed3802f2"),
+    ("CC-BY-SA-4.0", "e01678c438f1bdf8dd99829435fb29f713686b47d448322ae6479dee6550b44e"),
     ("CC0-1.0", "891968ade68c0a40cc2b1974e64ce18e87b058a90c18b0d9449bbd898d172b1d"),
-    ("GFDL-1.2", "c06261382e5d2b8f1357e441c85b8e41cde695047f8794cfbf4435b54d721449"),
-    ("GFDL-1.3", "24e690332559778f4d3a5e392df6a839d92918a0cb6d9c03e3f5fcdd871b97ca"),
+    ("GFDL-1.2", "02395196a0b448e79d55b684797cc614bb5f6ca535df9d119f57d6bd1f2ab275"),
+    ("GFDL-1.3", "2dd934911295aa8195b884dd01372eeaa8e5c10687179e66d244a6af1be4b4fe"),
     ("GPL-1.0", "714cb1b4d974d453c093b9dc20bb357ea3bdc52e54ca4499e4156c23e110d029"),
     ("GPL-1.0", "963b9b23d902faa9dd56dc7957524612c96bb74ac77d9d351e0cc81ee693b725"),
-    ("GPL-2.0", "b39d48e23dfcbf07d9d761455dfc109a59e278861759e4475fdc5772391edd93"),
-    ("GPL-2.0", "fb06b391edad9aca4bfa26b255450ca55c5aff8f3aa2399a90f85f2ae8badffc"),
-    ("GPL-3.0", "c0cc1a36e7a50701b87a88ab108ed832f76da20adc74bd6d3388c4d8e1415282"),
-    ("GPL-3.0", "c96f268950d0f01bedacacd73450dc13fbf7ea6ef427a96992d8d5d300d550b5"),
-    ("LGPL-2.0", "370836a88a5a07845c52942e7811873b217447cd720f7334b88af94e3850c72b"),
-    ("LGPL-2.0", "8f269473417f075ed44a0f91582b25d8a095b0e71ca0f53eb53a02fd0e2af3b9"),
-    ("LGPL-2.1", "23cb750efda1fcc59d4c6bcc5704e08d66f70d342b92b74d7bb3a93c966ced5b"),
-    ("LGPL-2.1", "860139c73829f29bdb8116267a47a893e268d97a67c12e90a2ebf4a993f0488c"),
+    ("GPL-2.0", "e390c1dfd2eb05d6031d675ce5eea9d124887764f58c73216b5cc536bfb9f451"),
+    ("GPL-2.0", "8fca74341977f457e4d85e6c3caa95aba964f5a430eb9de55e765cb0f61999e3"),
+    ("GPL-3.0", "388a643e6fbbd1f8b6c82d2a64f55e79e7a471223e299e683ae03b569bfcbdc4"),
+    ("GPL-3.0", "5a281f634db6b415a4491779bb7121c752940f250ef622ab9ab829920e8cfbb6"),
+    ("LGPL-2.0", "5679a81e90738aab88f5ef47da99571ef03be690ca9618270d240cba3bf3b259"),
+    ("LGPL-2.0", "8c4b794cd3cf52d3595a71939d4d324657876144bfa57c0bb7a574e67e548abb"),
+    ("LGPL-2.1", "d5f72928ba77a545e3ca3e5c427988986d6a5acec36f74be0cd89e1b0ee1e917"),
+    ("LGPL-2.1", "1608a3cd75c87a1ccf2f88e3fb48c8596d5c190dada5cdd7cf048d3bafd6f0d3"),
     ("LGPL-3.0", "dd538d15d532339d4a394323937d54825be6b2224b8e1985cf9c9e707c966d9c"),
-    ("MPL-1.1", "75d308f782bb12593dd07f132bba17b338910cba329f7cb1971ab3573be34877"),
-    ("MPL-2.0", "9e79a7d513376f6fa1500e4df4f6276c6e7e61c5c3e28dcdb1acee24033acc56"),
+    ("MPL-1.1", "7944ee53b06529b4de04a794276979df99b7bf218016d3f40cc7b7112ed5734b"),
+    ("MPL-2.0", "6fedd8db6adb0e102fc0f69b9e1501d2edaf25940e34910831cab46f9f5d4e4d"),
 )
 
 #: Families whose identifiers also tell whether later versions may be chosen.
