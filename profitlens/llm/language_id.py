@@ -101,18 +101,21 @@ class LanguageFilters:
                         held[:, 64 * p + bit] += totals(flags, edges)
         return held, total
 
-    def decide(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The index of each text's language, -1 if unknown, and its share of the evidence."""
+    def decide(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The index of each text's language, -1 if unknown, its share of the evidence, and the share of
+        the text's n-grams that the language holds, measured by what its own texts have."""
         codes, bounds = letters(texts)
         written = totals(codes > 0, bounds) > 0
         if not self.languages:
-            return np.full(len(texts), -1), np.zeros(len(texts))
+            return np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         held, total = self.counts(codes, bounds)
         true = np.clip(held - total[:, None] * self.false, 0, None) / (1 - self.false)
         share = true / self.reach + 1e-6
         best = share.argmax(axis=1)
-        score = share[np.arange(len(best)), best] / share.sum(axis=1)
-        return np.where(written, best, -1), np.where(written, score, 0.0)
+        rows = np.arange(len(best))
+        score = share[rows, best] / share.sum(axis=1)
+        fit = share[rows, best] / np.maximum(total, 1)
+        return np.where(written, best, -1), np.where(written, score, 0.0), np.where(written, fit, 0.0)
 
 
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -173,19 +176,27 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, key: str = "doc
     names = pa.array([*filters.languages, UNKNOWN])
 
     def run(texts: Texts) -> list:
-        best, score = filters.decide(texts)
+        best, score, _ = filters.decide(texts)
         return [names.take(pa.array(np.where(best < 0, len(names) - 1, best))), score]
 
     return map_texts(docs, key, text, fields, lambda: run)
 
 
-def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
-    """The documents, with all their columns, that are written in a language: null texts and those
-    without letters go. If no language was learnt, all others stay."""
+def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text",
+                  languages: list[str] | None = None, least_fit: float = 0.2) -> DataFrame:
+    """The documents, with all their columns, that are written in one of ``languages``, or by default in
+    any that was learnt.
+
+    A language fits a text if it holds ``least_fit`` of the n-grams that its own texts would have; those
+    of other languages and strings of random letters have fewer. Null texts and those without letters go.
+    If no language was learnt, all others stay. Repeated rows are judged one by one.
+    """
+    wanted = [i for i, name in enumerate(filters.languages) if languages is None or name in languages]
 
     def written(texts: Texts) -> np.ndarray:
         if filters.languages:
-            return filters.decide(texts)[0] >= 0
+            best, _, fit = filters.decide(texts)
+            return np.isin(best, wanted) & (fit >= least_fit)
         codes, bounds = letters(texts)
         return totals(codes > 0, bounds) > 0
 

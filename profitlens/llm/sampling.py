@@ -8,21 +8,13 @@ from pyspark.sql import functions as F
 _STEPS = 1 << 30
 
 
-def per_class(rows: DataFrame, key: str, label: str, expected: int,
-              max_classes: int = 1000) -> DataFrame:
+def per_class(rows: DataFrame, key: str, label: str, expected: int) -> DataFrame:
     """About ``expected`` rows of every value of ``label``, or all rows of a smaller class.
 
     Rows are picked by a hash of ``key``, so the same rows come back however the table is split.
-    Only the ``max_classes`` most frequent labels are used; rows without a label are left out.
+    Rows without a label are left out.
     """
-    counts = (rows.where(F.col(label).isNotNull()).groupBy(label).count()
-              .orderBy(F.desc("count"), label).limit(max_classes).collect())
-    wanted = F.lit(False)
+    shares = rows.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("_label")).agg(
+        F.floor(F.lit(float(_STEPS * expected)) / F.count("*")).alias("_below"))
     draw = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(_STEPS))
-    whole = [r[label] for r in counts if r["count"] <= expected]
-    if whole:
-        wanted = F.col(label).isin(whole)
-    for r in counts:
-        if r["count"] > expected:
-            wanted |= (F.col(label) == r[label]) & (draw < int(_STEPS * expected / r["count"]))
-    return rows.where(wanted)
+    return rows.join(shares, F.col(label) == F.col("_label")).where(draw < F.col("_below")).select(rows.columns)
