@@ -28,9 +28,6 @@ from profitlens.llm.language_id import letter_table
 from profitlens.llm.quality_classifier import fit_line
 from profitlens.llm.text import Texts, filter_texts, map_texts, slices
 
-#: Terms of abuse that need no learning.
-ABUSE = ("idiot", "moron", "scum", "worthless", "pathetic", "stupid", "loser", "disgusting",
-         "trash", "clown")
 #: Words near a term that report it, and words that aim it at somebody.
 REPORTING = ("said", "says", "wrote", "writes", "called", "quote", "quoted", "quotes", "word",
              "term", "slur", "insult")
@@ -124,7 +121,7 @@ def _terms_of(text: str) -> set[str]:
     return found
 
 
-def learn_terms(sample: DataFrame, text: str = "text", base: tuple[str, ...] = ABUSE,
+def learn_terms(sample: DataFrame, text: str = "text", base: tuple[str, ...] = (),
                 lift: float = 8.0, least_texts: int = 5, least_share: float = 0.004,
                 most_terms: int = 300, most_candidates: int = 5000) -> list[Term]:
     """Terms that explain why texts of ``sample`` are toxic, beside those in ``base``.
@@ -194,7 +191,7 @@ def learn_terms(sample: DataFrame, text: str = "text", base: tuple[str, ...] = A
     return [Term(t.rstrip("$"), not t.endswith("$")) for t in chosen]
 
 
-def learn_toxicity(sample: DataFrame, text: str = "text", base: tuple[str, ...] = ABUSE,
+def learn_toxicity(sample: DataFrame, text: str = "text", base: tuple[str, ...] = (),
                    **options) -> ToxicityModel:
     """Learn terms, their weights and the score's line from ``sample``, a bounded set of labelled
     texts (``text`` and a 0/1 ``label``)."""
