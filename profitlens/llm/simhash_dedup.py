@@ -194,10 +194,12 @@ def near_fingerprints(classes: DataFrame, distance: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                     distance: int = 4) -> DataFrame:
     """``key``, ``fingerprint`` and ``component_id``, the smallest key among all documents reachable
-    over fingerprints that differ in at most ``distance`` bits. Keys must be integers."""
+    over fingerprints that differ in at most ``distance`` bits. Keys must be integers. Rows without one
+    link nothing, and have no component unless their text has the fingerprint of a row with one."""
     marked = simhash(docs, key, text, shingle).checkpoint()
-    classes = marked.groupBy("fingerprint").agg(F.min(key).cast("long").alias("node")).checkpoint()
+    classes = marked.where(F.col(key).isNotNull()).groupBy("fingerprint").agg(
+        F.min(key).cast("long").alias("node")).checkpoint()
     merged = connected_components(near_fingerprints(classes, distance))
     classes = classes.join(merged, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(classes, "fingerprint").select(key, "fingerprint", "component_id")
+    return marked.join(classes, "fingerprint", "left").select(key, "fingerprint", "component_id")

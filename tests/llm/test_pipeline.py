@@ -41,7 +41,8 @@ def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
             assert result.schema.names == docs.schema.names and result.dtypes == docs.dtypes
             docs = result
     assert not kept["toxicity"] & set(range(43, 73))
-    assert kept["toxicity"] - kept["language identification"] == {73, 74, 75}  # null, empty, blank
+    # Null, empty and blank texts, and those whose words the labelled language doesn't have.
+    assert kept["toxicity"] - kept["language identification"] == {73, 74, 75, 76, 77, 78, 80, 83, 84}
     assert not kept["SimHash near-duplicates"] & {40, 41, 42}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == result.count()
 
@@ -52,3 +53,12 @@ def test_empty_tables_pass_through(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, str(tmp_path))
         assert not result.collect()
+
+
+def test_one_row_of_each_repeated_id_stays(spark):
+    rng = random.Random(16)
+    texts = [prose(rng, 40) for _ in range(4)]
+    rows = [(i, t, "aa", None, 1, 0, None) for i, t in zip((0, 0, 1, 2, None, None), [texts[0], *texts[:2], texts[1], *texts[2:]])]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
+    # Document 2 is a copy of document 1; rows without an id stay.
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [0, 1, None, None]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import textwrap
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,13 @@ from profitlens.llm import quality_classifier as qda
 from profitlens.llm.fuzzy_lexicon import FuzzyLexicon, Term
 from profitlens.llm.language_id import identify_language, learn_languages, with_language
 from profitlens.llm.license_scan import known_licenses, scan_licenses
-from profitlens.llm.license_texts import PERMISSION
+from profitlens.llm.license_texts import (
+    ANY_PURPOSE_DISCLAIMER,
+    ENDORSEMENT,
+    HOLDERS_DISCLAIMER,
+    PERMISSION,
+    REDISTRIBUTION,
+)
 from profitlens.llm.quality_rules import RULES, apply_quality_rules
 from profitlens.llm.toxicity import learn_toxicity, score_toxicity, without_toxic
 from tests.llm.texts import SCHEMA, odd_texts, prose, table, words
@@ -51,6 +59,20 @@ def test_rule_order_does_not_change_verdicts(spark):
     assert verdicts[0] == verdicts[1]
 
 
+def test_only_chosen_and_known_languages_stay(spark):
+    rng = random.Random(15)
+    texts = [prose(rng, 30) if i % 2 else prose(rng, 30, OTHER) for i in range(80)]
+    docs = table(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "aa").otherwise("bb"))
+    filters = learn_languages(docs)
+    tried = [texts[0], texts[1], "xkjq zzwq wqrx vvyn qqkz xjyj", "Это другой язык", None, "?!", texts[1]]
+
+    def kept(**options):
+        return sorted(r.doc_id for r in with_language(table(spark, tried), filters, **options).collect())
+
+    assert kept() == [0, 1, 6]
+    assert kept(languages=["aa"]) == [1, 6] and kept(languages=["bb"]) == [0] and kept(languages=["cc"]) == []
+
+
 def test_quality_classifier_on_held_out_documents(spark):
     rng = random.Random(10)
     good = [prose(rng, rng.randint(10, 200)) + "." for _ in range(80)]
@@ -113,14 +135,14 @@ def test_toxicity_learns_terms_and_spares_quotations(spark):
     rng = random.Random(13)
     rows = [(i, prose(rng, 20) + (" zorkel " if i % 4 == 0 else " ") + prose(rng, 20), int(i % 4 == 0))
             for i in range(200)]
-    model = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    model = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"), base=("idiot",))
     texts = [*odd_texts(rng), "do na zorkel la ka", "do na idiit la ka", "you idiot", 'he said "idiot" and left']
     found = [r.score for r in score_toxicity(table(spark, texts), model).orderBy("doc_id").collect()]
     assert all(s < 0.3 for s in found[:-4]) and all(s >= 0.3 for s in found[-4:-1])
     assert found[-1] < found[-2]
     kept = without_toxic(table(spark, texts), model, 0.3)
     assert kept.count() == sum(s < 0.3 for s in found) and kept.columns == table(spark, []).columns
-    given = learn_toxicity(spark.createDataFrame([], "text string, label int"))
+    given = learn_toxicity(spark.createDataFrame([], "text string, label int"), base=("idiot",))
     assert score_toxicity(table(spark, ["you idiot"]), given).first().score > \
         score_toxicity(table(spark, ["you there"]), given).first().score
 
@@ -137,6 +159,32 @@ def test_licenses(spark, text, want):
     assert [(r.license, r.line) for r in found] == want
 
 
+HOLDERS = "Copyright (c) 2011-2014, Some Holder <holder@example.org>\nAll rights reserved.\n\n"
+ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+""" + ANY_PURPOSE_DISCLAIMER
+BSD_2, BSD_3 = REDISTRIBUTION + "\n\n", REDISTRIBUTION + "\n\n" + ENDORSEMENT + "\n\n"
+
+
+@pytest.mark.parametrize("name, titles, body", [
+    ("ISC", ["", "ISC License\n\n", "The ISC License\n\n"], ISC_TEXT),
+    ("ISC", ["", "ISC License\n\n"], ISC_TEXT.replace("and/or", "and").replace("THE AUTHOR", "ISC")),
+    ("BSD-2-Clause", ["", "BSD 2-Clause License\n\n"], BSD_2 + HOLDERS_DISCLAIMER),
+    ("BSD-3-Clause", ["", "BSD 3-Clause License\n\n", "The BSD 3-Clause License\n\n"], BSD_3 + HOLDERS_DISCLAIMER),
+    ("BSD-3-Clause", ["", "BSD 3-Clause License\n\n"], re.sub(r"(?m)^\d\.", "   *", BSD_3)
+     + HOLDERS_DISCLAIMER.replace("COPYRIGHT\nHOLDER ", "COPYRIGHT\nOWNER ")),
+    ("BSD-3-Clause", [""], BSD_3.replace("the copyright holder", "Some Holder, Inc.").replace("3.", "(c)")
+     + HOLDERS_DISCLAIMER.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "SOME HOLDER")),
+])
+def test_license_files_with_and_without_titles(spark, name, titles, body):
+    texts = [title + holders + text for title in titles for holders in ("", HOLDERS)
+             for text in (body, " ".join(body.split()), textwrap.fill(body, 60))]
+    found = scan_licenses(table(spark, texts), known_licenses(spark)).where("line = 0")
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == [(i, name) for i in range(len(texts))]
+
+
 @pytest.mark.parametrize("file, name", [("GPL-3", "GPL-3.0"), ("LGPL-2.1", "LGPL-2.1"), ("MPL-2.0", "MPL-2.0"),
                                         ("Apache-2.0", "Apache-2.0"), ("CC0-1.0", "CC0-1.0")])
 def test_whole_long_licenses(spark, file, name):
