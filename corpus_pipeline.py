@@ -26,15 +26,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in a language: those without letters, and null texts, go."""
+    """Documents written in a language that the documents themselves are labelled with.
+
+    Texts in other languages, random letters, texts without letters and null texts go.
+    """
     return with_language(docs, learn_languages(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
+    """The document with the smallest id of every group of near-duplicates.
+
+    Null and empty texts are duplicates of each other. Of rows with the same id, one stays.
+    """
     found = near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti"
-                     ).select(docs.columns)
+    kept = docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Hardly any id is repeated, so only these rows are brought together.
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
