@@ -40,8 +40,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """
     found = near_duplicates(docs, shingle=4, distance=4)
     kept = docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    # Hardly any id is repeated, so only these rows are brought together.
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    # Only the rows of these ids have to be brought together.
     once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
 
