@@ -20,11 +20,13 @@ from profitlens.plans import (
     comparison,
     dashboard,
     decomposition,
+    influence,
     inputs,
     names,
     quality,
     rate_change,
     vintages,
+    year_ranges,
 )
 from profitlens.plans import country_rates as cr
 from profitlens.plans import industry_rates as ir
@@ -395,6 +397,16 @@ def global_rate_change_by_country(spark: SparkSession, folder: str) -> DataFrame
     return rate_change.global_rate_change_by_country(inputs.country_panel_of(spark, folder))
 
 
+def global_rate_without_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The default world rate of profit without each of its countries in turn."""
+    return influence.global_rate_without_country(inputs.country_panel_of(spark, folder))
+
+
+def balanced_range_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """For every range of years since 1960, how many countries the balanced world series keeps."""
+    return year_ranges.balanced_range_choices(inputs.country_panel_of(spark, folder))
+
+
 def industry_rate_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     """How far the rates of profit of each economy's industries lie apart, per year."""
     return ir.industry_rate_dispersion(inputs.industry_panel_of(spark, folder))

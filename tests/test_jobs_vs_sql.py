@@ -12,8 +12,10 @@ import pytest
 from profitlens.plans import jobs
 from profitlens.plans import plain_sql as sql
 from profitlens.plans.industry_rates import INDUSTRY_RATE_DISPERSION_SQL
+from profitlens.plans.influence import GLOBAL_RATE_WITHOUT_COUNTRY_SQL
 from profitlens.plans.names import PANEL_NAME_CONFLICTS_SQL
 from profitlens.plans.rate_change import GLOBAL_RATE_CHANGE_BY_COUNTRY_SQL
+from profitlens.plans.year_ranges import BALANCED_RANGE_CHOICES_SQL
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -55,6 +57,8 @@ CASES = {
     "global_rate_change_by_country": (jobs.global_rate_change_by_country,
                                       GLOBAL_RATE_CHANGE_BY_COUNTRY_SQL),
     "industry_rate_dispersion": (jobs.industry_rate_dispersion, INDUSTRY_RATE_DISPERSION_SQL),
+    "global_rate_without_country": (jobs.global_rate_without_country, GLOBAL_RATE_WITHOUT_COUNTRY_SQL),
+    "balanced_range_choices": (jobs.balanced_range_choices, BALANCED_RANGE_CHOICES_SQL),
     "panel_name_conflicts": (jobs.panel_name_conflicts, PANEL_NAME_CONFLICTS_SQL),
 }
 
