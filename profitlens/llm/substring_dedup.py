@@ -145,9 +145,10 @@ def _find_spans(docs: DataFrame, key: str, text: str, window: int,
     compared = store(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
                      .join(asked, "key").select("key", "text", "starts", "stops")
                      .mapInArrow(_windows_of(window), schema))
-    known = compared.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")
-                                         ).where("first < last").select("hash", "first")
-    matched = compared.join(known, "hash").where("key > first").select(
+    # Of the documents that hold a window, all but the first repeat it. Leaving out the first, by window and
+    # document, spreads a window that very many documents hold over all tasks.
+    firsts = compared.groupBy("hash").agg(F.min("key").alias("key"))
+    matched = compared.join(firsts, ["hash", "key"], "left_anti").select(
         "key", "start", (F.col("start") + window).alias("stop"))
     return factors.union(matched).groupBy("key").agg(
         F.collect_list(F.struct("start", "stop")).alias("b")).select(
