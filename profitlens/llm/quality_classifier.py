@@ -30,6 +30,7 @@ from profitlens.llm.quality_rules import (
     repeated_words,
     word_chars,
 )
+from profitlens.llm.sampling import STEPS
 from profitlens.llm.text import Texts, map_texts, totals
 
 DIGITS = np.isin(np.arange(256), list(b"0123456789"))
@@ -104,7 +105,8 @@ def fit(labelled: DataFrame, shrinkage: float = 0.1, ridge: float = 0.01,
         sample_rows: int = 20_000) -> QuadraticDiscriminant:
     """Fit the densities to all rows of ``labelled`` (``features`` and a 0/1 ``label``).
 
-    The score's slope and offset are fitted on at most ``sample_rows`` rows.
+    The score's slope and offset are fitted on at most ``sample_rows`` rows, picked by a hash of the
+    whole row. Rows above its threshold stay in their tasks, however many partitions there are.
     """
     d = len(STATISTICS)
     x = [F.col("features")[i] for i in range(d)]
@@ -136,7 +138,8 @@ def fit(labelled: DataFrame, shrinkage: float = 0.1, ridge: float = 0.01,
         factors.append(np.linalg.inv(lower))
         scales.append(-np.log(np.diag(lower)).sum())
     model = QuadraticDiscriminant(np.array(means), np.array(factors), np.array(scales), 1.0, 0.0)
-    sample = labelled.orderBy(F.xxhash64("features")).limit(sample_rows).collect()
+    draw = F.pmod(F.xxhash64(*labelled.columns), F.lit(STEPS))
+    sample = labelled.where(draw < float(STEPS * sample_rows / count.sum())).orderBy(draw).limit(sample_rows).collect()
     model.slope, model.offset = fit_line(
         model.difference(np.array([r["features"] for r in sample])),
         np.array([r["label"] for r in sample], float))
