@@ -76,11 +76,15 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def _sums(rows: DataFrame) -> DataFrame:
-    """Changes or stored sums added up per number of rows and year; what has no rows left goes."""
+    """Changes or stored sums added up per number of rows and year; what has no rows left goes.
+
+    Only the sums themselves are brought into one partition. Merging the partitions that add them up
+    would leave one task with the memory of all.
+    """
     columns = [c for a in AMOUNTS for c in (a, f"no_{a}")]
     added = rows.groupBy(*LEVEL).agg(F.sum("change").alias("change"), *[F.sum(c).alias(c) for c in columns])
     return added.where(F.col("change") != 0).select(*LEVEL, "change", *[
-        F.col(c).cast(EXACT if c in AMOUNTS else "bigint").alias(c) for c in columns])
+        F.col(c).cast(EXACT if c in AMOUNTS else "bigint").alias(c) for c in columns]).repartition(1)
 
 
 def _exact(changes: DataFrame) -> DataFrame:
@@ -127,7 +131,7 @@ def start_world_series(stream: DataFrame, parities: DataFrame, path: str, checkp
         added = _exact(batch)
         stored = added if last is None else spark.read.parquet(last[0]).unionByName(added)
         sums = new_version(f"{path}/sums", number)
-        write_table(_sums(stored).coalesce(1), sums)
+        write_table(_sums(stored), sums)
         write_table(_series(spark.read.parquet(sums)).coalesce(1), new_version(f"{path}/series", number))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)

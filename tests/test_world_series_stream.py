@@ -11,9 +11,10 @@ from profitlens.plans import inputs
 from profitlens.plans.country_rates import global_rate_balanced
 from profitlens.sources import lookups
 from profitlens.streaming.accounts import account_stream
-from profitlens.streaming.world_series import read_world_series, start_world_series
+from profitlens.streaming.world_series import CHANGE_SCHEMA, _exact, _sums, read_world_series, start_world_series
 from tests import builders as b
 from tests.compare import assert_same_rows
+from tests.test_plans import plan_text
 
 
 def follow(spark, accounts, lookup, parts: list, folder) -> None:
@@ -65,3 +66,11 @@ def test_revisions_withdraw_and_giants_leave_no_trace(spark, tmp_path):
     ]
     accounts = b.accounts(spark, [])
     follow(spark, accounts, lookup, [b.accounts(spark, rows) for rows in batches], tmp_path)
+
+
+def test_sums_are_added_up_in_many_tasks(spark):
+    sums = _sums(_exact(spark.createDataFrame([(3, 2000, 1, 1.0, 2.0, 3.0)], CHANGE_SCHEMA)))
+    assert sums.rdd.getNumPartitions() == 1
+    # One task that merged the adding partitions would hold the memory of all of them.
+    text = plan_text(sums)
+    assert "Coalesce" not in text and "SinglePartition" in text
