@@ -7,10 +7,17 @@ exactly: commas, quotes, accents, edge spaces, the empty string and the word ``N
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from profitlens.sources.files import open_location
+
 MISSING = "NA"
 GROUP = "group_digest"
 CSV_OPTIONS = {
@@ -50,6 +57,44 @@ def group_digest(value: Column | str) -> Column:
     return F.sha2(F.coalesce(value, F.lit("")), 256)
 
 
+def _write_group_files(rows: DataFrame, path: str) -> bool:
+    """One file for each value of ``GROUP``, in a sub-folder as Spark's writer names it.
+
+    The tasks open the files themselves: with small groups, nearly all time goes into opening files, and
+    Spark's writer needs many times as long for each. A repeated task writes the same files again, and
+    ``_SUCCESS`` marks a complete folder. False if only Spark can write to the location of ``path``.
+    """
+    spark = rows.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    where = files.makeQualified(hadoop.Path(path)).toString()
+    try:
+        open_location(where)
+    except (pa.ArrowInvalid, OSError):
+        return False
+    if files.exists(hadoop.Path(path)):
+        raise AnalysisException(f"path {where} already exists")
+    files.mkdirs(hadoop.Path(path))
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, root = open_location(where)
+        for batch in batches:
+            for group, text in zip(batch[GROUP], batch["text"]):
+                system.create_dir(f"{root}/{GROUP}={group}")
+                with system.open_output_stream(f"{root}/{GROUP}={group}/part-00000.csv") as file:
+                    file.write(text.encode())
+            yield batch[[GROUP]]
+
+    names = [c for c in rows.columns if c != GROUP]
+    header = F.to_csv(F.struct(*[F.lit(c).alias(c) for c in names]), CSV_OPTIONS)
+    lines = rows.select(GROUP, F.to_csv(F.struct(*names), CSV_OPTIONS).alias("line"))
+    texts = lines.groupBy(GROUP).agg(F.collect_list("line").alias("lines")).select(
+        GROUP, F.concat_ws("\n", header, "lines", F.lit("")).alias("text"))
+    texts.mapInPandas(write, f"{GROUP} string").write.format("noop").mode("overwrite").save()
+    files.create(hadoop.Path(f"{path}/_SUCCESS")).close()
+    return True
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
               group_by: str | None = None) -> None:
     """Write ``df`` as a CSV folder at ``path`` (which must not exist yet).
@@ -73,6 +118,8 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
         # time goes into opening files, one per group.
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = rows.repartition(tasks, *[F.col(c) for c in parts])
+    if parts == [GROUP] and _write_group_files(rows, path):
+        return
     writer = rows.write.mode("errorifexists").options(**CSV_OPTIONS)
     if parts:
         writer = writer.partitionBy(*parts)

@@ -30,6 +30,20 @@ def test_one_group_with_a_long_name_is_readable_alone(spark, tmp_path):
     assert [r["name"] for r in alone.collect()] == [LONG]
 
 
+def test_every_group_gets_one_file_without_a_spark_writer_for_each(spark, tmp_path):
+    df = spark.createDataFrame(ROWS + [("NA", 6, None)], "name string, year int, value double")
+    path = tmp_path / "groups"
+    back = export_csv(spark, df, str(path), group_by="name").collect()
+    assert sorted(map(tuple, back), key=lambda r: r[1]) == ROWS + [("NA", 6, None)]
+    # Missing and empty text share a folder. Names with the attempt that wrote them would leave two files
+    # of a group if its task was repeated.
+    files = [f.name for f in path.glob("*/*") if not f.name.startswith(".")]
+    assert files == ["part-00000.csv"] * 4 and (path / "_SUCCESS").exists()
+    with pytest.raises(Exception, match="already exists"):
+        export_csv(spark, df, str(path), group_by="name")
+    assert export_csv(spark, df.limit(0), str(tmp_path / "none"), group_by="name").count() == 0
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("﻿other,Value,LOCATION\nx,1.5,AAA\ny,NA,NA\nz,text,\n", "utf-8")
     found = read_csv_by_name(spark, str(tmp_path / "a.csv"), {"LOCATION": "string", "Value": "double"})
