@@ -1,6 +1,7 @@
 """Every series of the dashboard in one table, so that a chart reads its rows instead of computing them.
 
-The panels are built and stored once, and all views are computed from the stored ones. The table is
+The panels are built and stored once, and all views are computed from the stored ones. Those that don't
+tell industries apart read the industry panel's sums per economy, which are stored as well. The table is
 partitioned by view: reading one touches only its own files.
 """
 
@@ -42,11 +43,11 @@ class View:
 VIEWS = {
     "global_rate_all": View("country", cr.global_rate_all, True),
     "global_rate_balanced": View("country", cr.global_rate_balanced, True),
-    "global_rate_from_industries": View("industry", ir.global_rate_from_industries, True),
+    "global_rate_from_industries": View("economy", ir.global_rate_from_industries, True),
     "group_rate_all": View("country", cr.group_rate_all, True, cr.GROUP),
     "group_rate_balanced": View("country", cr.group_rate_balanced, True, cr.GROUP),
     "country_rate_series": View("country", cr.country_rate_series, False, "countrycode"),
-    "country_rate_from_industries": View("industry", ir.country_rate_from_industries, False, "country"),
+    "country_rate_from_industries": View("economy", ir.country_rate_from_industries, False, "country"),
     "industry_global_rate": View("industry", ir.industry_global_rate, True, description="description"),
     "industry_country_series": View("industry", ir.industry_country_series, False, "countrycode", "code",
                                     "description"),
@@ -57,9 +58,9 @@ def all_series(panels: dict[str, DataFrame], start: int | datetime.date | None,
                end: int | datetime.date | None) -> DataFrame:
     """The rows of every view from ``start`` to ``end``, in the columns ``SERIES_COLUMNS``.
 
-    ``panels`` holds the ``country`` and the ``industry`` panel. Bounds are years or dates, of which
-    the year counts. Views that convert amounts come once per factor; the others have none. Texts that
-    a view doesn't have are empty.
+    ``panels`` holds the ``country`` and the ``industry`` panel, and the latter's sums per ``economy``.
+    Bounds are years or dates, of which the year counts. Views that convert amounts come once per factor;
+    the others have none. Texts that a view doesn't have are empty.
     """
     parts = []
     for name, view in VIEWS.items():
@@ -80,6 +81,7 @@ def store_series(spark: SparkSession, country_panel: DataFrame, industry_panel:
     """Store both panels and all series under ``path``, a new folder, and return the series."""
     panels = {name: write_and_read_back(spark, panel, f"{path}/{name}_panel")
               for name, panel in (("country", country_panel), ("industry", industry_panel))}
+    panels["economy"] = write_and_read_back(spark, ir.economy_panel(panels["industry"]), f"{path}/economy_panel")
     return write_and_read_back(spark, all_series(panels, start, end), f"{path}/series", ["view"])
 
 

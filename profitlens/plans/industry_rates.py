@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from profitlens.functions.columns import all_present, ratio, strict_sum
 from profitlens.operators.dispersion import dispersion
-from profitlens.operators.measures import convert_currency, rate_series, year_range
+from profitlens.operators.measures import AMOUNTS, FACTORS, convert_currency, rate_series, year_range
 from profitlens.plans.industry_panel import PANEL_COLUMNS
 from profitlens.plans.plain_sql import INDUSTRY_PANEL_CTE
 
@@ -28,6 +28,16 @@ FROM kept c JOIN means m ON m.countrycode = c.countrycode AND m.year = c.year
 GROUP BY 1, 2"""
 
 
+def economy_panel(panel: DataFrame) -> DataFrame:
+    """The amounts of each economy and year, summed over its industries in national currency.
+
+    One missing amount makes its sum missing. Both conversion rates stay, so the series that don't tell
+    industries apart can be computed from these few rows instead of the whole industry panel.
+    """
+    return panel.groupBy("countrycode", "country", "year", *FACTORS).agg(
+        *[strict_sum(a).alias(a) for a in AMOUNTS])
+
+
 def global_rate_from_industries(panel: DataFrame, factor: str = "ppp",
                                 start: int | None = DEFAULT_START,
                                 end: int | None = None) -> DataFrame:
