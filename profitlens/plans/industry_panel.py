export_industry_country_csv: shuffle the wide industry accounts once

Symptom: The full industry panel was slow to build because all yearly amounts went through one shuffle for the check of contradicting rows and through another for the pivot.
Evidence: On 0.12 GB of input, 342 MB were shuffled, 128 MB before the check and 134 MB before the pivot. The tables themselves are read once; the other rows read are the written CSV files.
Fix: Bring the accounts of each economy's industry together first, with copies merged before the shuffle. The check and the pivot then find their rows in one partition. Panels of only some variables keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 377 s, shuffle 2.87 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 739 -> 630 MB; at 6 GB of input CPU 1882 -> 1510 s, shuffle 23.98 -> 11.99 GB, spill 0.00 -> 0.00 GB, read 20.60 -> 20.60 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 473 -> 381 s, shuffle 2.87 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 739 -> 630 MB.

@@ -4,7 +4,9 @@ The accounts arrive wide: one row per (economy, industry, variable) with one col
 The panel wants one row per (economy, industry, year) with one column per variable. Instead of
 melting every cell into its own row and pivoting back (two reshapes and a shuffle of 15x the
 rows), the variables are pivoted by one grouped aggregate on the wide rows and the years are
-then exploded locally, row by row.
+then exploded locally, row by row. For a panel of all variables, the wide rows are shuffled once, by
+economy and industry: the check for contradicting rows and the pivot both find the rows that they group
+in one partition.
 """
 
 from __future__ import annotations
@@ -52,6 +54,18 @@ def raw_industry_accounts(raw: DataFrame, years=YEARS) -> DataFrame:
     )
 
 
+def gathered_accounts(raw: DataFrame, years=YEARS) -> DataFrame:
+    """The rows of each economy's industry in one partition, most exact copies merged.
+
+    Collecting them as a set, unlike a plain repartition, merges copies before the shuffle, so a row that
+    is delivered many times doesn't fill a task. An industry has one row per variable, a short set.
+    """
+    rows = raw_industry_accounts(raw, years)
+    keys = ["country", "code"]
+    others = F.struct(*[c for c in rows.columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.collect_set(others).alias("_rows")).select(*keys, F.inline("_rows"))
+
+
 def distinct_accounts(raw: DataFrame, years=YEARS, excluded=()) -> DataFrame:
     """One row per (country, code, variable); exact repeats collapse, differing rows fail.
 
@@ -164,6 +178,10 @@ def industry_panel(accounts: DataFrame, names: DataFrame, parities: DataFrame,
     the ratios are gross: no depreciation is netted. ``variables`` names what a caller needs,
     output, profit and capital at least; columns of other variables are left out.
     """
+    # With fewer variables, little is left to shuffle for the pivot. Those panels are summed up over
+    # industries, and the last digits of such sums depend on the order of the rows: it stays as it is.
+    if set(variables) == set(VARIABLES):
+        accounts = gathered_accounts(accounts, years)
     rows = pivot_years(named_accounts(accounts, names, years), years, variables)
     with_rates = rows.join(parities, ["countrycode", "year"], "inner").join(
         rates, ["countrycode", "year"], "inner"

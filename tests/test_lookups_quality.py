@@ -232,3 +232,18 @@ def test_dates_as_range_bounds(spark):
     years = spark.range(1990, 2000).withColumnRenamed("id", "year")
     found = year_range(years, datetime.date(1992, 5, 1), datetime.datetime(1994, 1, 1)).collect()
     assert [r["year"] for r in found] == [1992, 1993, 1994]
+
+
+def test_copies_and_odd_rows_of_an_industry_keep_their_place_in_the_panel(spark):
+    """Copies count once, also if zeros differ in sign, and each description has rows of its own."""
+    from profitlens.plans.industry_panel import industry_panel
+
+    cells = [("AAA", "i1", "VA", 0.0), ("AAA", "i1", "VA", -0.0), ("AAA", "i1", "CAP", float("nan")),
+             ("AAA", "i1", "CAP", None), *[("AAA", "i1", "K", 5.0)] * 50, ("AAA", "i2", "OTHER", 1.0)]
+    other = b.industry_accounts(spark, [("AAA", "i1", "GO", 7.0)]).withColumn("description", F.lit(None).cast("string"))
+    ppp = lookups.parities(b.rates(spark, [("AAA", 2000, 1.0)]))
+    xr = lookups.exchange_rates(b.rates(spark, [("AAA", 2000, 1.0)], "EXCH"))
+    panel = industry_panel(b.industry_accounts(spark, cells).union(other), b.names(spark, [("AAA", "A")]), ppp, xr)
+    rows = [tuple(r) for r in panel.select("code", "description", "output", "profit", "capital", "go").collect()]
+    assert_same_rows(rows, [("i1", "Industry i1", 0.0, None, 5.0, None), ("i1", None, None, None, None, 7.0),
+                            ("i2", "Industry i2", None, None, None, None)])

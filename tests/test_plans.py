@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -57,6 +58,12 @@ def test_amount_series_compute_no_other_variable(spark, sf001):
     assert "_VA_2000" in text and "_EMP_2000" not in text and "_GO_2000" not in text
 
 
+def test_industry_accounts_are_shuffled_once_before_the_years_are_exploded(spark, sf001):
+    text = plan_text(jobs.industry_country_series(spark, sf001))
+    by_code = re.findall(r"Arguments: hashpartitioning\((.*\bcode#.*)\), ENSURE", text)
+    assert len(by_code) == 1 and "variable" not in by_code[0]
+
+
 def test_rejected_rows_read_the_accounts_once(spark, sf001):
     from profitlens.plans import inputs, quality
 
