global_rate_stream: keep a country's rows without converting tables

Symptom: Most of the stream's CPU time went into Python, though each country brings only a few rows per micro-batch.
Evidence: On 0.01 GB of input, Python took 3377 of 4034 CPU seconds a GB. Called on its own with 60 rows, the function that keeps a country's rows took 4.0 ms, nearly all of it for converting column types of small tables.
Fix: Read the values of a country's columns as lists, and return the changes as plain objects, which Spark converts for many countries at once.
Effect: at 1 GB of input CPU 635 -> 472 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2082 -> 1246 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 1 GB of input CPU 596 -> 486 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -51,7 +51,8 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     """Rows of one country to add to the sums (``change`` 1) and to withdraw (-1).
 
     A row without a year stands for the country itself. All rows go from one level to another if the
-    number of rows changes; otherwise only those of changed years are exchanged.
+    number of rows changes; otherwise only those of changed years are exchanged. A country has few rows,
+    so conversions of whole tables would take most of the time: values are read and returned as they are.
     """
     held = {}
     if state.exists:
@@ -59,7 +60,7 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         held = dict(zip(years, zip(*columns)))
     before = {year: row for year, row in held.items() if row[1]}
     for batch in batches:
-        for year, *row in batch[["year", *ROW_FIELDS]].astype(object).itertuples(index=False):
+        for year, *row in zip(*(batch[c].tolist() for c in ("year", *ROW_FIELDS))):
             if year not in held or row[0] > held[year][0]:
                 held[int(year)] = (int(row[0]), bool(row[1]), *(None if pd.isna(a) else float(a) for a in row[2:]))
     state.update(([int(y) for y in held], *([row[i] for row in held.values()] for i in range(len(ROW_FIELDS)))))
@@ -71,8 +72,8 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         rows += [(len(rows_), None, change, *[None] * len(AMOUNTS))
                  for rows_, change in ((before, -1), (after, 1)) if rows_]
     if rows:
-        changes = pd.DataFrame(rows, columns=["n_rows", "year", "change", *AMOUNTS])
-        yield changes.astype({"year": "Int32"} | dict.fromkeys(AMOUNTS, "Float64"))
+        # As objects, years and amounts may be missing.
+        yield pd.DataFrame(rows, columns=["n_rows", "year", "change", *AMOUNTS], dtype=object)
 
 
 def _sums(rows: DataFrame) -> DataFrame:

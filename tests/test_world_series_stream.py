@@ -5,13 +5,21 @@ from __future__ import annotations
 import datetime
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from profitlens.plans import inputs
 from profitlens.plans.country_rates import global_rate_balanced
 from profitlens.sources import lookups
 from profitlens.streaming.accounts import account_stream
-from profitlens.streaming.world_series import CHANGE_SCHEMA, _exact, _sums, read_world_series, start_world_series
+from profitlens.streaming.world_series import (
+    CHANGE_SCHEMA,
+    _changes,
+    _exact,
+    _sums,
+    read_world_series,
+    start_world_series,
+)
 from tests import builders as b
 from tests.compare import assert_same_rows
 from tests.test_plans import plan_text
@@ -74,3 +82,29 @@ def test_sums_are_added_up_in_many_tasks(spark):
     # One task that merged the adding partitions would hold the memory of all of them.
     text = plan_text(sums)
     assert "Coalesce" not in text and "SinglePartition" in text
+
+
+class Held:
+    """The state of one country, as far as the function that keeps it uses it."""
+
+    exists = False
+
+    def update(self, value: tuple) -> None:
+        self.exists, self.get = True, value
+
+
+def test_changes_of_a_country_are_returned_without_conversions():
+    """Converting the few rows of each country, one table after the other, took most of the stream's time."""
+    columns, state = ["year", "loaded", "counts", "capital", "output", "profit"], Held()
+
+    def changes(*rows: tuple) -> list[tuple]:
+        found = [*_changes(("AAA",), iter([pd.DataFrame(rows, columns=columns)]), state)]
+        assert all(kind == object for table in found for kind in table.dtypes)
+        return [row for table in found for row in table.itertuples(index=False, name=None)]
+
+    nan = float("nan")
+    assert changes((2000, 5, True, 1.0, nan, 3.0), (2001, 5, False, 9.0, 9.0, 9.0), (2000, 5, True, 7.0, 7.0, 7.0)) == [
+        (1, 2000, 1, 1.0, None, 3.0), (1, None, 1, None, None, None)]
+    assert changes((2000, 4, True, 8.0, 8.0, 8.0), (2001, 5, True, 9.0, 9.0, 9.0)) == []
+    assert changes((2000, 6, True, 2.0, 2.0, nan)) == [(1, 2000, -1, 1.0, None, 3.0), (1, 2000, 1, 2.0, 2.0, None)]
+    assert changes((2000, 7, False, nan, nan, nan)) == [(1, 2000, -1, 2.0, 2.0, None), (1, None, -1, None, None, None)]
